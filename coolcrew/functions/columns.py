@@ -75,7 +75,7 @@ def seconds_of_day(hhmm: Column) -> Column:
 def strict_date(text: Column) -> Column:
     """A DATE from a strict ``yyyy-MM-dd`` text (real calendar day), else null."""
     ok = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
-    return F.when(ok, F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(ok, F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def is_true(col: str) -> Column:
