@@ -16,6 +16,7 @@ def spark():
         .appName("coolcrew-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="coolcrew-test-"))
         .getOrCreate()
