@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolcrew.operators import accounts, intake, quality, scheduling, screens, stock
+from coolcrew.operators import accounts, crews, intake, quality, scheduling, screens, stock, stock_moves
 from coolcrew.session import new_output_path
 from coolcrew.sources import snapshot
 from coolcrew.sources.tables import TABLE_SCHEMAS, load_tables, table_schema, write_table
@@ -186,3 +186,35 @@ def export_service_bookings_json(spark: SparkSession, location: str, output: str
     return snapshot.read_json_lines(spark, path, rows.schema).select(
         *[F.col(c) for c in rows.columns]
     )
+
+
+def receive_stock(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    return persist(spark, "receive_stock", stock_moves.receive_stock(load_tables(spark, location)), output)
+
+
+def transfer_stock(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    return persist(spark, "transfer_stock", stock_moves.transfer_stock(load_tables(spark, location)), output)
+
+
+def confirm_bookings(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    out = stock_moves.confirm_bookings(load_tables(spark, location))
+    out.pop("drawn")
+    return persist(spark, "confirm_bookings", out, output)
+
+
+def change_booking_quantity(spark: SparkSession, location: str, as_of=AS_OF, output: str | None = None) -> DataFrame:
+    return persist(spark, "change_booking_quantity",
+                   stock_moves.change_booking_quantity(load_tables(spark, location), as_of), output)
+
+
+def delete_product_bookings(spark: SparkSession, location: str, as_of=AS_OF, output: str | None = None) -> DataFrame:
+    return persist(spark, "delete_product_bookings",
+                   stock_moves.delete_product_bookings(load_tables(spark, location), as_of), output)
+
+
+def assign_technicians(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    return persist(spark, "assign_technicians", crews.assign_technicians(load_tables(spark, location)), output)
+
+
+def advance_assignments(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    return persist(spark, "advance_assignments", crews.advance_assignments(load_tables(spark, location)), output)
