@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolcrew.operators import accounts, crews, intake, quality, scheduling, screens, stock, stock_moves
+from coolcrew.operators import accounts, catalog_edits, crews, intake, quality, scheduling, screens, stock, stock_moves
 from coolcrew.session import new_output_path
 from coolcrew.sources import snapshot
 from coolcrew.sources.tables import TABLE_SCHEMAS, load_tables, table_schema, write_table
@@ -218,3 +218,8 @@ def assign_technicians(spark: SparkSession, location: str, output: str | None =
 
 def advance_assignments(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     return persist(spark, "advance_assignments", crews.advance_assignments(load_tables(spark, location)), output)
+
+
+def replace_product_children(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    return persist(spark, "replace_product_children",
+                   catalog_edits.replace_product_children(load_tables(spark, location)), output)
