@@ -223,3 +223,7 @@ def advance_assignments(spark: SparkSession, location: str, output: str | None =
 def replace_product_children(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     return persist(spark, "replace_product_children",
                    catalog_edits.replace_product_children(load_tables(spark, location)), output)
+
+
+def sync_crew(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    return persist(spark, "sync_crew", crews.sync_crew(load_tables(spark, location)), output)
