@@ -100,6 +100,7 @@ UPDATED_AT = {
     "warehouse": "whouse_updated_at", "inventory": "inve_updated_at",
 }
 DELETED_AT = {
+    "user_account": "ua_deleted_at",
     "service_booking": "sb_deleted_at", "product_booking": "pb_deleted_at", "product": "prod_deleted_at",
     "product_variant": "var_deleted_at", "warehouse": "whouse_deleted_at", "inventory": "inve_deleted_at",
 }
@@ -176,3 +177,106 @@ def patch_rows(t, table: str, patches: DataFrame, as_of=AS_OF) -> dict[str, Data
 
 def union_reports(reports: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, reports)
+
+
+def listing_order(table: str) -> list[Column]:
+    """Listing order of a table's live rows: newest first for products and users,
+    by name for warehouses, latest slot first for service bookings, else by key."""
+    orders = {
+        "product": [F.desc_nulls_last("prod_created_at"), F.asc("prod_id")],
+        "user_account": [F.desc_nulls_last("ua_created_at"), F.asc("ua_id")],
+        "warehouse": [F.asc_nulls_last("whouse_name"), F.asc("whouse_id")],
+        "service_booking": [F.desc_nulls_last("sb_preferred_date"), F.desc_nulls_last("sb_preferred_time"), F.asc("sb_id")],
+    }
+    return orders.get(table, [])
+
+
+def live_rows(t, table: str) -> DataFrame:
+    """Rows of ``table`` that are not soft-deleted, in the table's listing order."""
+    base = t.table(table)
+    deleted = "ua_deleted_at" if table == "user_account" else DELETED_AT.get(table)
+    live = base.filter(is_live(deleted)) if deleted else base
+    order = listing_order(table) or [F.asc(base.columns[0])]
+    return live.orderBy(*order)
+
+
+def lookup_by_keys(t, table: str, keys: DataFrame, on: str) -> DataFrame:
+    """Rows of ``table`` whose ``on`` column matches a key in ``keys`` (column ``on``).
+
+    Live rows only, except accounts, which are found even when deleted.
+    """
+    base = t.table(table)
+    if table != "user_account" and table in DELETED_AT:
+        base = base.filter(is_live(DELETED_AT[table]))
+    return base.join(keys.select(on).distinct(), on, "left_semi")
+
+
+def append_rows(t, table: str, rows: DataFrame, as_of=AS_OF, order: str = "seq") -> DataFrame:
+    """Rows appended with fresh ids (table maximum plus rank in ``order``) and
+    created/updated times; missing columns take null.  Returns the new rows.
+
+    Ranks come from a distributed row numbering, so no single task sees the batch.
+    """
+    from coolcrew.functions.ranking import with_position
+
+    base = t.table(table)
+    key = base.columns[0]
+    stamp = ts(as_datetime(as_of))
+    top = base.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
+    ranked = with_position(rows, [F.asc(order)], "_rank")
+    out = ranked.withColumn(key, top + F.col("_rank"))
+    for field in base.schema.fields:
+        if field.name in out.columns:
+            continue
+        if field.name.endswith("_created_at") or field.name.endswith("_updated_at"):
+            out = out.withColumn(field.name, stamp)
+        else:
+            out = out.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return out.select(*[F.col(f.name).cast(f.dataType) for f in base.schema.fields])
+
+
+def soft_delete(t, table: str, keys: DataFrame, as_of=AS_OF, on: str | None = None) -> dict[str, DataFrame]:
+    """Stamp ``deleted_at`` on live rows whose ``on`` column (default the key, or a
+    parent key such as ``prod_id``) is in ``keys``.  Nothing cascades."""
+    base = t.table(table)
+    on = on or base.columns[0]
+    deleted = DELETED_AT[table]
+    hit = keys.select(on).distinct().withColumn("_hit", F.lit(True))
+    marked = base.join(hit, on, "left").withColumn("_hit", F.coalesce("_hit", F.lit(False)) & is_live(deleted))
+    stamp = ts(as_datetime(as_of))
+    table_out = (
+        marked.withColumn(deleted, F.when(F.col("_hit"), stamp).otherwise(F.col(deleted)))
+        .withColumn(UPDATED_AT[table], F.when(F.col("_hit"), stamp).otherwise(F.col(UPDATED_AT[table])))
+        .select(*base.columns)
+    )
+    report = marked.filter("_hit").select(F.col(base.columns[0]).alias("row_key"))
+    return {"report": report, table: table_out}
+
+
+USER_ACTIONS = ("activate", "deactivate", "delete")
+
+
+def bulk_user_action(t, actions: DataFrame, as_of=AS_OF) -> dict[str, DataFrame]:
+    """Activate, deactivate or soft-delete lists of accounts.
+
+    ``actions`` has ``seq``, ``action`` and ``ua_id``; the last action per
+    account wins.  The report counts, per action, the ids asked for and the
+    accounts matched (existing, not deleted).
+    """
+    stamp = ts(as_datetime(as_of))
+    valid = actions.filter(F.col("action").isin(*USER_ACTIONS))
+    live = t.user_account.filter(is_live("ua_deleted_at")).select("ua_id", F.lit(True).alias("_live"))
+    matched = valid.join(live, "ua_id", "left")
+    report = matched.groupBy("action").agg(
+        F.count(F.lit(1)).alias("requested"), F.count_if(F.col("_live").isNotNull()).alias("matched")
+    )
+    last = matched.filter(F.col("_live").isNotNull()).groupBy("ua_id").agg(F.max_by("action", "seq").alias("_a"))
+    a = F.col("_a")
+    table = (
+        t.user_account.join(last, "ua_id", "left")
+        .withColumn("ua_is_active", F.when(a == "activate", True).when(a == "deactivate", False).otherwise(F.col("ua_is_active")))
+        .withColumn("ua_deleted_at", F.when(a == "delete", stamp).otherwise(F.col("ua_deleted_at")))
+        .withColumn("ua_updated_at", F.when(a.isNotNull(), stamp).otherwise(F.col("ua_updated_at")))
+        .select(*t.user_account.columns)
+    )
+    return {"report": report, "user_account": table}

@@ -227,3 +227,10 @@ def replace_product_children(spark: SparkSession, location: str, output: str | N
 
 def sync_crew(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     return persist(spark, "sync_crew", crews.sync_crew(load_tables(spark, location)), output)
+
+
+def export_users_csv(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write every account with a known role as CSV and return the rows read back."""
+    path = f"{output or new_output_path(spark, 'users_csv')}/users.csv"
+    snapshot.export_users_csv(load_tables(spark, location), path)
+    return snapshot.read_users_csv(spark, path)

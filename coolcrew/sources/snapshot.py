@@ -79,3 +79,36 @@ def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def table_location(location: str, name: str) -> str:
     return table_path(location, name)
+
+
+USER_EXPORT_HEADER = ["ID", "First Name", "Last Name", "Email", "Role", "Status", "Registered", "Last Login"]
+
+
+def users_export_rows(t) -> DataFrame:
+    """Every account with a known role, deleted ones included, in export form."""
+    from coolcrew.functions.columns import ROLE_NAMES, is_true
+
+    role = None
+    for rid, name in ROLE_NAMES.items():
+        role = (F.when if role is None else role.when)(F.col("ua_role_id") == rid, F.lit(name))
+    return t.user_account.filter(F.col("ua_role_id").isin(*ROLE_NAMES)).select(
+        F.col("ua_id").cast("string").alias("ID"),
+        F.col("ua_first_name").alias("First Name"),
+        F.col("ua_last_name").alias("Last Name"),
+        F.col("ua_email").alias("Email"),
+        role.alias("Role"),
+        F.when(is_true("ua_is_active"), "Active").otherwise("Inactive").alias("Status"),
+        F.date_format("ua_created_at", "yyyy-MM-dd").alias("Registered"),
+        F.coalesce(F.date_format("ua_last_login", "yyyy-MM-dd HH:mm"), F.lit("Never")).alias("Last Login"),
+    )
+
+
+def export_users_csv(t, path: str) -> str:
+    """Write the user list as CSV with a header row; quotes are escaped by doubling."""
+    users_export_rows(t).write.option("header", True).option("escape", '"').csv(path)
+    return path
+
+
+def read_users_csv(spark: SparkSession, path: str) -> DataFrame:
+    schema = ", ".join(f"`{c}` string" for c in USER_EXPORT_HEADER)
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).schema(schema).csv(path)
