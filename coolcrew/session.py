@@ -48,3 +48,31 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.sql.session.timeZone", "Asia/Manila")
         .getOrCreate()
     )
+
+
+SHIPPED_CONF = "coolcrew.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (as ``--py-files`` would).
+
+    Jobs that run Python on executors (ordered folds, stateful streams) pickle
+    functions by reference.  Once per session the package is zipped into the
+    shared folder and added with ``addPyFile``; installs that already provide
+    the package on executors are unaffected.
+    """
+    if spark.conf.get(SHIPPED_CONF, "false") == "true":
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(shared_folder(spark), f"coolcrew-package-{uuid.uuid4().hex[:8]}.zip")
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    archive.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(SHIPPED_CONF, "true")
