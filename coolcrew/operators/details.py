@@ -10,7 +10,7 @@ more than one booking's crew or one product's children.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coolcrew.functions.columns import ACTIVE_ASSIGNMENT, day, full_name, is_live, is_true
@@ -430,3 +430,43 @@ ld AS (SELECT lv.prod_id, list({'inve_id': i.inve_id, 'var_id': i.var_id, 'whous
 SELECT lp.prod_id, lp.prod_name, COALESCE(vd.variants, []), COALESCE(ld.lots, [])
 FROM lp LEFT JOIN vd USING (prod_id) LEFT JOIN ld USING (prod_id)
 """
+
+
+def technician_day_load(t) -> DataFrame:
+    """Per technician and preferred date: active jobs over both channels and the
+    peak number of jobs that start within any three-hour span (overbooking)."""
+    from coolcrew.operators.scheduling import WINDOW_SECONDS
+
+    jobs = (
+        channels.assignments(t)
+        .filter(F.col("status").isin(*ACTIVE_ASSIGNMENT))
+        .join(channels.bookings(t).select("channel", "booking_id", "preferred_date", "preferred_time"),
+              ["channel", "booking_id"])
+    )
+    span = (
+        Window.partitionBy("technician_id", "preferred_date")
+        .orderBy("preferred_time")
+        .rangeBetween(0, WINDOW_SECONDS)
+    )
+    with_peak = jobs.withColumn("_starting", F.count(F.lit(1)).over(span))
+    return with_peak.groupBy("technician_id", F.col("preferred_date").alias("work_date")).agg(
+        F.count(F.lit(1)).alias("active_jobs"),
+        F.count_if(F.col("channel") == channels.SERVICE).alias("service_jobs"),
+        F.count_if(F.col("channel") == channels.PRODUCT).alias("product_jobs"),
+        F.min("preferred_time").alias("first_slot"),
+        F.max("preferred_time").alias("last_slot"),
+        F.max("_starting").alias("peak_3h"),
+    )
+
+
+TECHNICIAN_DAY_LOAD_SQL = """
+WITH b AS (SELECT 'service' AS channel, sb_id AS bid, sb_preferred_date AS d, sb_preferred_time AS tm FROM service_booking
+           UNION ALL SELECT 'product', pb_id, pb_preferred_date, pb_preferred_time FROM product_booking),
+j AS (SELECT 'service' AS channel, ba_technician_id AS tid, d, tm FROM booking_assignment JOIN b ON b.channel = 'service' AND b.bid = ba_booking_id
+      WHERE ba_status IN ('assigned','in-progress')
+      UNION ALL SELECT 'product', pa_technician_id, d, tm FROM product_assignment JOIN b ON b.channel = 'product' AND b.bid = pa_order_id
+      WHERE pa_status IN ('assigned','in-progress')),
+w AS (SELECT *, count(*) OVER (PARTITION BY tid, d ORDER BY tm RANGE BETWEEN CURRENT ROW AND 10800 FOLLOWING) AS starting FROM j)
+SELECT tid, d, count(*), count(*) FILTER (WHERE channel = 'service'), count(*) FILTER (WHERE channel = 'product'),
+       min(tm), max(tm), max(starting) FROM w GROUP BY tid, d
+"""

@@ -119,3 +119,7 @@ def inventory_summary(spark: SparkSession, location: str) -> DataFrame:
     return catalog.inventory_summary(load_tables(spark, location))
 
 
+
+
+def technician_day_load(spark: SparkSession, location: str) -> DataFrame:
+    return details.technician_day_load(load_tables(spark, location))

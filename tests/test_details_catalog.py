@@ -30,13 +30,14 @@ CASES = [
     (catalog.warehouse_utilization, catalog.WAREHOUSE_UTILIZATION_SQL),
     (catalog.warehouses_with_space, catalog.WAREHOUSES_WITH_SPACE_SQL),
     (catalog.inventory_summary, catalog.INVENTORY_SUMMARY_SQL),
+    (details.technician_day_load, details.TECHNICIAN_DAY_LOAD_SQL),
 ]
 IDS = [
     "user_profiles", "service_booking_detail", "product_booking_detail", "inventory_detail", "sellable_lots",
     "low_stock", "restock_plan", "booking_crew", "technician_assignments", "technician_queue",
     "unassigned_bookings", "technician_schedule", "product_documents", "variant_prices", "price_bookings",
     "catalog_availability", "product_price_range", "filter_catalog", "sort_catalog", "catalog_page",
-    "warehouse_stock", "warehouse_utilization", "warehouses_with_space", "inventory_summary",
+    "warehouse_stock", "warehouse_utilization", "warehouses_with_space", "inventory_summary", "technician_day_load",
 ]
 
 
