@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coolcrew.functions.columns import ACTIVE_ASSIGNMENT, day, full_name, is_live, is_true
+from coolcrew.functions.columns import ACTIVE_ASSIGNMENT, day, full_name, is_live
 from coolcrew.operators import channels
 
 
@@ -397,9 +397,6 @@ def product_documents(t) -> DataFrame:
     )
 
 
-def is_active_account(col: str = "ua_is_active") -> Column:
-    return is_true(col)
-
 
 BOOKING_CREW_SQL = """
 WITH a AS (

@@ -8,7 +8,6 @@ returned once however many assignments match.
 from __future__ import annotations
 
 import datetime as _dt
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +15,6 @@ from pyspark.sql import functions as F
 from coolcrew.functions.columns import ROLE_NAMES, as_datetime, day, full_name, is_live, is_true, ts
 from coolcrew.functions.json_fields import get
 from coolcrew.functions.ranking import page_of, top_positions, with_position
-from coolcrew.operators import channels
 from coolcrew.sources.requests import requests_of_kind
 
 AS_OF = "2026-01-01 00:00:00"
@@ -484,6 +482,3 @@ FROM (SELECT DISTINCT request_id, json_extract_string(body, '$.email') AS email
 LEFT JOIN user_account ua ON ua.ua_email = r.email
 """
 
-
-def total_pages(rows: int, size: int) -> int:
-    return math.ceil(rows / size)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coolcrew.functions.columns import count_if
 from coolcrew.sources.requests import PARSED_COLUMNS, parse_request_log
-from coolcrew.sources.tables import DELETED_AT, TABLE_NAMES, check_schema, load_tables, table_path, write_table
+from coolcrew.sources.tables import DELETED_AT, TABLE_NAMES, check_schema, load_tables, write_table
 
 
 def table_counts(df: DataFrame, name: str) -> DataFrame:
@@ -77,9 +77,6 @@ def read_json_lines(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
-def table_location(location: str, name: str) -> str:
-    return table_path(location, name)
-
 
 USER_EXPORT_HEADER = ["ID", "First Name", "Last Name", "Email", "Role", "Status", "Registered", "Last Login"]
 
