@@ -482,3 +482,15 @@ FROM (SELECT DISTINCT request_id, json_extract_string(body, '$.email') AS email
 LEFT JOIN user_account ua ON ua.ua_email = r.email
 """
 
+
+
+def filter_rows(df: DataFrame, equals: dict | None = None, term: str | None = None,
+                columns: list[str] | None = None) -> DataFrame:
+    """Generic listing filter: every ``column == value`` of ``equals`` holds and
+    every white-space word of ``term`` occurs, ignoring case, in some of ``columns``."""
+    for col, value in (equals or {}).items():
+        df = df.filter(F.col(col) == F.lit(value))
+    if term and term.strip():
+        cols = [F.col(c).cast("string") for c in (columns or df.columns)]
+        df = df.filter(words_match(term, cols))
+    return df
