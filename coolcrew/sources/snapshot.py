@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from coolcrew.functions.columns import count_if
 from coolcrew.sources.requests import PARSED_COLUMNS, parse_request_log
-from coolcrew.sources.tables import DELETED_AT, TABLE_NAMES, check_schema, load_tables, write_table
+from coolcrew.sources.tables import CSV_OPTIONS, DELETED_AT, TABLE_NAMES, check_schema, load_tables, write_table
 
 
 def table_counts(df: DataFrame, name: str) -> DataFrame:
@@ -102,10 +102,10 @@ def users_export_rows(t) -> DataFrame:
 
 def export_users_csv(t, path: str) -> str:
     """Write the user list as CSV with a header row; quotes are escaped by doubling."""
-    users_export_rows(t).write.option("header", True).option("escape", '"').csv(path)
+    users_export_rows(t).write.options(**CSV_OPTIONS).csv(path)
     return path
 
 
 def read_users_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = ", ".join(f"`{c}` string" for c in USER_EXPORT_HEADER)
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", True).schema(schema).csv(path)

@@ -121,6 +121,35 @@ def check_schema(spark: SparkSession, location: str, name: str) -> None:
         raise SchemaMismatch(f"{name}: stored columns {got} differ from declared {exp}")
 
 
+FORMATS = ("parquet", "csv", "json")
+# Text extracts keep microseconds and never trim values.
+TEXT_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "dateFormat": "yyyy-MM-dd",
+}
+CSV_OPTIONS = {
+    "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    **TEXT_OPTIONS,
+}
+
+
+def table_file(location: str, name: str, fmt: str = "parquet") -> str:
+    return os.path.join(location, f"{name}.{fmt}")
+
+
+def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """One table read with its declared schema from Parquet, CSV (with header) or JSON Lines."""
+    reader = spark.read.schema(table_schema(name))
+    path = table_file(location, name, fmt)
+    if fmt == "parquet":
+        return reader.parquet(path)
+    if fmt == "csv":
+        return reader.options(**CSV_OPTIONS).option("multiLine", True).csv(path)
+    if fmt == "json":
+        return reader.options(**TEXT_OPTIONS).json(path)
+    raise ValueError(f"unknown table format {fmt}")
+
+
 class Tables:
     """Lazily loaded bundle of the business tables under one location.
 
@@ -129,9 +158,10 @@ class Tables:
     DataFrames, which is how write jobs chain snapshots.
     """
 
-    def __init__(self, spark: SparkSession, location: str | None, frames: dict | None = None):
+    def __init__(self, spark: SparkSession, location: str | None, frames: dict | None = None, fmt: str = "parquet"):
         self.spark = spark
         self.location = location
+        self.fmt = fmt
         self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -141,9 +171,7 @@ class Tables:
         if name not in frames:
             if self.location is None:
                 raise AttributeError(f"table {name} is not in this bundle")
-            frames[name] = self.spark.read.schema(table_schema(name)).parquet(
-                table_path(self.location, name)
-            )
+            frames[name] = read_table(self.spark, self.location, name, self.__dict__.get("fmt", "parquet"))
         return frames[name]
 
     def table(self, name: str) -> DataFrame:
@@ -152,12 +180,25 @@ class Tables:
     def replace(self, **frames: DataFrame) -> "Tables":
         merged = dict(self._frames)
         merged.update(frames)
-        return Tables(self.spark, self.location, merged)
+        return Tables(self.spark, self.location, merged, self.fmt)
+
+
+def load_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> Tables:
+    """Typed bundle of the tables stored at ``location`` (``<name>.<fmt>`` each)."""
+    return Tables(spark, location, fmt=fmt)
 
 
-def load_tables(spark: SparkSession, location: str) -> Tables:
-    """Typed bundle of the tables stored at ``location`` (``<name>.parquet`` each)."""
-    return Tables(spark, location)
+def export_tables(tables: Tables, location: str, fmt: str, names=None) -> None:
+    """Write tables as file extracts (CSV with header, or JSON Lines keeping nulls)."""
+    for name in names or TABLE_NAMES:
+        writer = tables.table(name).write.mode("errorifexists")
+        path = table_file(location, name, fmt)
+        if fmt == "csv":
+            writer.options(**CSV_OPTIONS).csv(path)
+        elif fmt == "json":
+            writer.options(**TEXT_OPTIONS).option("ignoreNullFields", False).json(path)
+        else:
+            writer.parquet(path)
 
 
 def write_table(df: DataFrame, location: str, name: str) -> str:

@@ -48,3 +48,16 @@ def test_parsed_log_split_by_kind_with_quarantine(spark):
     assert all((r.request_id, r.body) in raw for r in quarantine.select("request_id", "body").collect())
     report = snapshot.read_parsed_requests(spark, good, bad)
     assert report.count() == report.select("request_id").distinct().count() == t.api_request.select("request_id").distinct().count()
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_file_extracts_round_trip(spark, fmt):
+    from coolcrew.sources.tables import export_tables
+
+    src = load_tables(spark, data_dir("odd"))
+    out = tempfile.mkdtemp(prefix=f"{fmt}-") + "/x"
+    export_tables(src, out, fmt)
+    back = load_tables(spark, out, fmt)
+    for name in TABLE_NAMES:
+        a, b = src.table(name), back.table(name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
