@@ -47,6 +47,40 @@ def load_domain_tables(spark: SparkSession, location: str, output: str) -> DataF
     return reduce(DataFrame.unionByName, [table_counts(snap.table(n), n) for n in TABLE_NAMES])
 
 
+LOAD_DOMAIN_TABLES_SQL = """
+SELECT 'user_account' AS table_name, count(*) AS rows, count(*) FILTER (WHERE ua_deleted_at IS NULL) AS live_rows, count(DISTINCT ua_id) AS distinct_keys FROM user_account
+UNION ALL
+SELECT 'technician' AS table_name, count(*) AS rows, count(*) AS live_rows, count(DISTINCT te_account_id) AS distinct_keys FROM technician
+UNION ALL
+SELECT 'service_type' AS table_name, count(*) AS rows, count(*) AS live_rows, count(DISTINCT st_id) AS distinct_keys FROM service_type
+UNION ALL
+SELECT 'service_booking' AS table_name, count(*) AS rows, count(*) FILTER (WHERE sb_deleted_at IS NULL) AS live_rows, count(DISTINCT sb_id) AS distinct_keys FROM service_booking
+UNION ALL
+SELECT 'booking_assignment' AS table_name, count(*) AS rows, count(*) AS live_rows, count(DISTINCT ba_id) AS distinct_keys FROM booking_assignment
+UNION ALL
+SELECT 'product' AS table_name, count(*) AS rows, count(*) FILTER (WHERE prod_deleted_at IS NULL) AS live_rows, count(DISTINCT prod_id) AS distinct_keys FROM product
+UNION ALL
+SELECT 'product_variant' AS table_name, count(*) AS rows, count(*) FILTER (WHERE var_deleted_at IS NULL) AS live_rows, count(DISTINCT var_id) AS distinct_keys FROM product_variant
+UNION ALL
+SELECT 'product_booking' AS table_name, count(*) AS rows, count(*) FILTER (WHERE pb_deleted_at IS NULL) AS live_rows, count(DISTINCT pb_id) AS distinct_keys FROM product_booking
+UNION ALL
+SELECT 'product_assignment' AS table_name, count(*) AS rows, count(*) AS live_rows, count(DISTINCT pa_id) AS distinct_keys FROM product_assignment
+UNION ALL
+SELECT 'warehouse' AS table_name, count(*) AS rows, count(*) FILTER (WHERE whouse_deleted_at IS NULL) AS live_rows, count(DISTINCT whouse_id) AS distinct_keys FROM warehouse
+UNION ALL
+SELECT 'inventory' AS table_name, count(*) AS rows, count(*) FILTER (WHERE inve_deleted_at IS NULL) AS live_rows, count(DISTINCT inve_id) AS distinct_keys FROM inventory
+UNION ALL
+SELECT 'api_request' AS table_name, count(*) AS rows, count(*) AS live_rows, count(DISTINCT request_id) AS distinct_keys FROM api_request
+"""
+
+PARSE_REQUEST_LOG_SQL = r"""
+SELECT request_id, kind, actor_id, received_at,
+       CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AND regexp_matches(body, '\}\s*$') AS is_json,
+       COALESCE(client_sent_at < received_at - INTERVAL 1 HOUR, false) AS late
+FROM (SELECT DISTINCT request_id, kind, actor_id, received_at, client_sent_at, body FROM api_request)
+"""
+
+
 def write_parsed_requests(api_request: DataFrame, output: str) -> tuple[str, str]:
     """Write distinct parsed requests partitioned by kind, and a quarantine of
     bodies that are not JSON objects (raw text kept).  Returns both paths."""

@@ -61,3 +61,15 @@ def test_file_extracts_round_trip(spark, fmt):
     for name in TABLE_NAMES:
         a, b = src.table(name), back.table(name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_load_counts_and_parsed_log_match_sql(spark, scale):
+    from coolcrew.sources.requests import PARSED_COLUMNS, parse_request_log
+    from tests.oracle import assert_same
+
+    location = data_dir(scale)
+    out = tempfile.mkdtemp(prefix="snap-") + "/s"
+    assert_same(snapshot.load_domain_tables(spark, location, out), location, snapshot.LOAD_DOMAIN_TABLES_SQL)
+    parsed = parse_request_log(load_tables(spark, location).api_request).select(*PARSED_COLUMNS)
+    assert_same(parsed, location, snapshot.PARSE_REQUEST_LOG_SQL)
