@@ -143,3 +143,13 @@ def export_users_csv(t, path: str) -> str:
 def read_users_csv(spark: SparkSession, path: str) -> DataFrame:
     schema = ", ".join(f"`{c}` string" for c in USER_EXPORT_HEADER)
     return spark.read.options(**CSV_OPTIONS).option("multiLine", True).schema(schema).csv(path)
+
+
+EXPORT_USERS_CSV_SQL = r"""
+SELECT CAST(ua_id AS VARCHAR), ua_first_name, ua_last_name, ua_email,
+       CASE ua_role_id WHEN 1 THEN 'customer' WHEN 2 THEN 'technician' WHEN 3 THEN 'admin' END,
+       CASE WHEN ua_is_active THEN 'Active' ELSE 'Inactive' END,
+       strftime(ua_created_at, '%Y-%m-%d'),
+       COALESCE(strftime(ua_last_login, '%Y-%m-%d %H:%M'), 'Never')
+FROM user_account WHERE ua_role_id IN (1, 2, 3)
+"""

@@ -81,3 +81,11 @@ def test_bulk_user_action_last_action_wins(spark):
     assert report == {"deactivate": (1, 1), "activate": (3, 1), "delete": (1, 1)}
     table = {r.ua_id: r for r in out["user_account"].collect()}
     assert table[1].ua_is_active is True and table[2].ua_deleted_at is not None and table[3].ua_is_active is False
+
+
+def test_users_csv_matches_sql(spark):
+    from tests.oracle import assert_same
+
+    path = tempfile.mkdtemp(prefix="csv-") + "/users"
+    snapshot.export_users_csv(load_tables(spark, data_dir("odd")), path)
+    assert_same(snapshot.read_users_csv(spark, path), data_dir("odd"), snapshot.EXPORT_USERS_CSV_SQL)
