@@ -10,4 +10,11 @@ Sub-packages:
 * ``streaming`` -- Structured Streaming twins of the stateful batch jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run on executors travel with the job, so the package needn't be installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

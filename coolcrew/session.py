@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.checkpoint.dir"
 
@@ -14,14 +14,17 @@ OUTPUT_ROOT_CONF = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """Return the cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs write snapshots and cut lineage there.  Only when the session has no
-    such folder (local runs and tests) is a private one created and set.
+    Jobs write snapshots and cut lineage there.  A local session without the
+    setting gets a private folder; on a cluster the setting is required, since
+    executors don't see the driver's own folders.
     """
-    conf = spark.sparkContext.getConf()
-    folder = conf.get(OUTPUT_ROOT_CONF, None) or spark.conf.get(OUTPUT_ROOT_CONF, None)
+    folder = spark.sparkContext.getConf().get(OUTPUT_ROOT_CONF) or spark.conf.get(OUTPUT_ROOT_CONF, None)
     if not folder:
         folder = spark.conf.get("coolcrew.local.output", None)
     if not folder:
+        master = spark.sparkContext.master
+        if not (master == "local" or master.startswith("local[")):
+            raise RuntimeError(f"set {OUTPUT_ROOT_CONF} to a folder that the driver and all executors share")
         folder = tempfile.mkdtemp(prefix="coolcrew-")
         spark.conf.set("coolcrew.local.output", folder)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -29,6 +32,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` as stored in the shared folder, without the plan that made it."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_output_path(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of ``job``."""
     return os.path.join(shared_folder(spark), "coolcrew-runs", f"{job}-{uuid.uuid4().hex[:12]}")
@@ -48,31 +57,3 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
         .config("spark.sql.session.timeZone", "Asia/Manila")
         .getOrCreate()
     )
-
-
-SHIPPED_CONF = "coolcrew.package.shipped"
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (as ``--py-files`` would).
-
-    Jobs that run Python on executors (ordered folds, stateful streams) pickle
-    functions by reference.  Once per session the package is zipped into the
-    shared folder and added with ``addPyFile``; installs that already provide
-    the package on executors are unaffected.
-    """
-    if spark.conf.get(SHIPPED_CONF, "false") == "true":
-        return
-    import zipfile
-
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(shared_folder(spark), f"coolcrew-package-{uuid.uuid4().hex[:8]}.zip")
-    os.makedirs(os.path.dirname(target), exist_ok=True)
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as archive:
-        for root, _dirs, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    path = os.path.join(root, name)
-                    archive.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
-    spark.sparkContext.addPyFile(target)
-    spark.conf.set(SHIPPED_CONF, "true")
