@@ -152,21 +152,22 @@ def _lists(counts: list[np.ndarray], values: list[np.ndarray]) -> pa.Array:
 def _clusters(index: DataFrame, percent: int) -> DataFrame:
     """Sets that may be similar, directly or through others: set_id, cluster."""
     filled = index.filter("n_ngrams > 0")
-    probes = filled.select("set_id", F.explode("probes").alias("probe"))
-    groups = probes.groupBy("probe").agg(
-        F.min("set_id").alias("first"), F.max("set_id").alias("last"), F.count(F.lit(1)).alias("n"),
+    probes = filled.select("set_id", F.explode("probes").alias("probe")).repartition("probe")  # one shuffle for both uses
+    ends = probes.groupBy("probe").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
+    shared = checkpointed(probes.join(ends.filter("first < last").select("probe"), "probe", "left_semi").distinct())
+    groups = shared.groupBy("probe").agg(
+        F.min("set_id").alias("first"), F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"))
     # Of the n-grams that the same sets share, one is enough.
-    groups = groups.filter("first < last").groupBy("first", "last", "n", "members").agg(F.min("probe").alias("_probe"))
-    rows = probes.join(groups.select("_probe", "n"), F.col("probe") == F.col("_probe")).select("probe", "n", "set_id")
-    vectors = filled.select(F.col("set_id").alias("_set"), "n_ngrams", "parity")
-    rows = rows.join(vectors, F.col("set_id") == F.col("_set")).distinct()
+    groups = groups.groupBy("first", "n", "members").agg(F.min("probe").alias("probe")).select("probe", "n")
+    vectors = filled.groupBy("set_id").agg(F.any_value("n_ngrams").alias("n_ngrams"), F.any_value("parity").alias("row"))
+    rows = shared.join(groups, "probe").join(vectors, "set_id").withColumnRenamed("probe", "part")
 
     def near(sizes: np.ndarray, parities: list[bytes]) -> np.ndarray:
         apart = np.maximum(_apart(parities), np.abs(sizes[:, None] - sizes))
         return (100 + percent) * apart <= (100 - percent) * (sizes[:, None] + sizes)
 
-    edges = _linked(rows.select(F.col("probe").alias("part"), "n", "set_id", "n_ngrams", F.col("parity").alias("row")), near)
+    edges = _linked(rows, near)
     return connected_components(edges).toDF("set_id", "cluster")
 
 
