@@ -18,9 +18,14 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_object(text: Column) -> Column:
-    """``map<string,string>`` of a JSON object; null when not a strict JSON object."""
-    parsed = F.from_json(text, TEXT_MAP, STRICT_JSON)
-    return F.when(text.rlike(r"\}\s*$"), parsed)
+    """``map<string,string>`` of a JSON object; null when not a strict JSON object.
+
+    The parser stops after the first complete value, so the text must also be the only element of an
+    array and the only value of an object that are put around it.
+    """
+    element = F.size(F.from_json(F.concat(F.lit("["), text, F.lit("]")), TEXT_ARRAY, STRICT_JSON)) == 1
+    value = F.size(F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), TEXT_MAP, STRICT_JSON)) == 1
+    return F.when(text.rlike(r"\}\s*\z") & element & value, F.from_json(text, TEXT_MAP, STRICT_JSON))
 
 
 def parse_array(text: Column) -> Column:

@@ -24,8 +24,8 @@ def upsert_service_types(t, rows: DataFrame, as_of=AS_OF) -> dict[str, DataFrame
     """Update service types by id, or insert them when their code is new.
 
     Code and name are required.  A code may not be taken by another type,
-    stored or inserted earlier in the batch.  Several updates of one id: the
-    last wins.  Returns a verdict per request and the new table.
+    stored or named by an earlier complete request of the batch; a type keeps its
+    stored code to the end of the batch.  Several updates of one id: the last wins.  Returns a verdict per request and the new table.
     """
     stamp = ts(as_datetime(as_of))
     stored = t.service_type.select(F.col("st_id").alias("_sid"), F.col("st_code").alias("_scode"))
@@ -33,16 +33,15 @@ def upsert_service_types(t, rows: DataFrame, as_of=AS_OF) -> dict[str, DataFrame
     is_update = F.col("_sid").isNotNull()
     owners = t.service_type.select(F.col("st_code").alias("_code"), F.col("st_id").alias("_owner"))
     req = req.join(owners, F.col("st_code") == F.col("_code"), "left")
-    first_insert = Window.partitionBy("st_code").orderBy("seq")
-    req = req.withColumn(
-        "_first_new",
-        F.when(~is_update & F.col("_owner").isNull(), F.min("seq").over(first_insert)),
-    )
+    complete = ~(blank(F.col("st_code")) | blank(F.col("st_name")))
+    claims = complete & F.col("_owner").isNull()
+    claimant = F.when(is_update, F.col("st_id")).otherwise(-F.col("seq"))
+    first = F.min(F.when(claims, F.struct("seq", claimant.alias("by")))).over(Window.partitionBy("st_code"))
+    req = req.withColumn("_claimant", claimant).withColumn("_first", first)
     reason = (
-        F.when(blank(F.col("st_code")) | blank(F.col("st_name")), "missing_field")
-        .when(is_update & F.col("_owner").isNotNull() & (F.col("_owner") != F.col("st_id")), "code_taken")
-        .when(~is_update & F.col("_owner").isNotNull(), "code_taken")
-        .when(~is_update & (F.col("seq") != F.col("_first_new")), "code_taken")
+        F.when(~complete, "missing_field")
+        .when(F.col("_owner").isNotNull() & (~is_update | (F.col("_owner") != F.col("st_id"))), "code_taken")
+        .when(F.col("_owner").isNull() & (F.col("_claimant") != F.col("_first.by")), "code_taken")
     )
     judged = req.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull())
     top = t.service_type.agg(F.coalesce(F.max("st_id"), F.lit(0))).scalar()

@@ -74,3 +74,16 @@ def test_patch_rows_refuses_past_reschedule(spark):
     )
     got = {r.seq: r.reason for r in maintenance.patch_rows(t, "service_booking", patches)["report"].collect()}
     assert got == {1: "past_slot", 2: None}
+
+
+def test_one_type_per_new_code(spark):
+    t = load_tables(spark, data_dir("sf0.001"))
+    a, b = (r.st_id for r in t.service_type.orderBy("st_id").limit(2).collect())
+    rows = [(1, None, "new-1", None), (2, a, "new-1", "A"), (3, b, "new-1", "B"), (4, None, "new-1", "C"), (5, None, "new-2", "D"), (6, b, "new-2", "E"), (7, a, "new-1", "F")]
+    batch = spark.createDataFrame(rows, "seq long, st_id long, st_code string, st_name string").selectExpr(
+        "*", "CAST(NULL AS string) AS st_description", "true AS st_is_active")
+    out = maintenance.upsert_service_types(t, batch)
+    assert {r.seq: r.reason for r in out["report"].collect()} == {
+        1: "missing_field", 2: None, 3: "code_taken", 4: "code_taken", 5: None, 6: "code_taken", 7: None}
+    codes = [r.st_code for r in out["service_type"].collect()]
+    assert len(codes) == len(set(codes))
