@@ -33,7 +33,7 @@ from coolcrew.session import checkpointed
 COUNTER_BITS = 20
 BLOCK_ROWS = 512
 COLUMNS = 4_096  # n-grams multiplied at a time
-LEAST_BITS = 512
+LEAST_BITS = 256
 NONE = np.zeros(0, np.int64)
 
 
@@ -96,7 +96,7 @@ def _parities(value: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     Larger sets have more buckets, in powers of two, so vectors fold to each other's lengths.
     """
     size = np.diff(bounds)
-    bits = np.maximum(LEAST_BITS, 2 << np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
+    bits = np.maximum(LEAST_BITS, 1 << np.ceil(np.log2(np.maximum(size, 1))).astype(np.int64))
     start = np.concatenate([[0], np.cumsum(bits)])
     owner = np.repeat(np.arange(len(size)), size)
     bucket = tokens.mixed(value).view(np.int64) & (bits[owner] - 1)
