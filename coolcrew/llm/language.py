@@ -68,16 +68,17 @@ def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> tupl
     languages = sorted(found.lang.unique())
     if not languages:
         return [], np.zeros((1 << BITS, 0), np.float32), np.zeros(0, np.float32)
-    x = _unit(np.unpackbits(np.frombuffer(b"".join(found.grams), np.uint8)).reshape(len(found), -1))
-    marks = x[found.groupby("lang").cumcount().to_numpy() < LANDMARKS]
+    packed = np.frombuffer(b"".join(found.grams), np.uint8).reshape(len(found), -1)
+    marks = _unit(np.unpackbits(packed[found.groupby("lang").cumcount().to_numpy() < LANDMARKS], axis=1))
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     used = values > 1e-6 * values[-1]
     root = marks.T @ (vectors[:, used] / np.sqrt(values[used]))  # texts times this are Nystroem features
-    features = x @ root
+    # A few rows at a time, as unpacked rows are 32 times larger.
+    features = np.concatenate([_unit(np.unpackbits(packed[at : at + 256], axis=1)) @ root for at in range(0, len(packed), 256)])
     center = features.mean(0)
     features = features - center
     goal = np.where(found.lang.to_numpy()[:, None] == np.array(languages), 1.0, -1.0)
-    square = features.T @ features + RIDGE * len(x) / len(features.T) * np.eye(features.shape[1])
+    square = features.T @ features + RIDGE * len(features) / len(features.T) * np.eye(features.shape[1])
     weights = np.linalg.solve(square, features.T @ (goal - goal.mean(0)))
     return languages, (root @ weights).astype(np.float32), (goal.mean(0) - center @ weights).astype(np.float32)
 
