@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolcrew.operators import catalog, details
+from coolcrew.operators import catalog, details, followup, sheets
 from coolcrew.session import new_output_path
 from coolcrew.sources.tables import load_tables, table_schema, write_table
 
@@ -123,3 +123,19 @@ def inventory_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def technician_day_load(spark: SparkSession, location: str) -> DataFrame:
     return details.technician_day_load(load_tables(spark, location))
+
+
+def order_documents(spark: SparkSession, location: str) -> DataFrame:
+    return sheets.order_documents(load_tables(spark, location))
+
+
+def stock_sheets(spark: SparkSession, location: str) -> DataFrame:
+    return sheets.stock_sheets(load_tables(spark, location))
+
+
+def service_turnaround(spark: SparkSession, location: str) -> DataFrame:
+    return followup.service_turnaround(load_tables(spark, location))
+
+
+def maintenance_reminders(spark: SparkSession, location: str, as_of="2026-01-01") -> DataFrame:
+    return followup.maintenance_reminders(load_tables(spark, location), as_of)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolcrew.operators import accounts, catalog_edits, crews, intake, quality, scheduling, screens, stock, stock_moves
+from coolcrew.operators import accounts, catalog_edits, crews, intake, merging, quality, scheduling, screens, stock, stock_moves
 from coolcrew.session import new_output_path
 from coolcrew.sources import snapshot
 from coolcrew.sources.tables import TABLE_SCHEMAS, load_tables, table_schema, write_table
@@ -234,3 +234,13 @@ def export_users_csv(spark: SparkSession, location: str, output: str | None = No
     path = f"{output or new_output_path(spark, 'users_csv')}/users.csv"
     snapshot.export_users_csv(load_tables(spark, location), path)
     return snapshot.read_users_csv(spark, path)
+
+
+def merge_duplicate_customers(spark: SparkSession, location: str, as_of=AS_OF, output: str | None = None) -> DataFrame:
+    """Merge customer accounts that share an email; the tables follow from the stored report."""
+    t = load_tables(spark, location)
+    output = output or new_output_path(spark, "merge_duplicate_customers")
+    report = persist(spark, "merge_duplicate_customers", {"report": merging.duplicate_customers(t)}, output)
+    for name, table in merging.absorb_customers(t, report, as_of).items():
+        write_table(table, output, name)
+    return report
