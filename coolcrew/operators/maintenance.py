@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coolcrew.functions.columns import BOOKING_STATUSES, as_datetime, is_live, ts
+from coolcrew.functions.columns import BOOKING_STATUSES, STOCK_TYPES, as_datetime, is_live, ts
 from coolcrew.functions.json_fields import blank
 from coolcrew.functions.prices import price_free_install, price_with_install
 
@@ -73,6 +73,9 @@ def upsert_service_types(t, rows: DataFrame, as_of=AS_OF) -> dict[str, DataFrame
     return {"report": report, "service_type": table.unionByName(inserted)}
 
 
+PRIORITIES = ("normal", "moderate", "urgent")
+PRICE_TYPES = ("free_install", "with_install")
+
 # Columns a partial update may change, per table.
 EDITABLE = {
     "user_account": ["ua_first_name", "ua_last_name", "ua_address", "ua_phone_number", "ua_role_id", "ua_is_active",
@@ -109,16 +112,20 @@ def _patch_rule(table: str, as_of) -> Column | None:
     """A reason to refuse a patch row whose values break a domain rule."""
     if table in ("service_booking", "product_booking"):
         p = "sb" if table == "service_booking" else "pb"
-        slot = F.expr(f"timestampadd(SECOND, coalesce({p}_preferred_time, 0), CAST({p}_preferred_date AS TIMESTAMP_NTZ))")
+        # A new date without a time keeps the stored time.
+        slot = F.expr(f"timestampadd(SECOND, coalesce({p}_preferred_time, _stored_time, 0), CAST({p}_preferred_date AS TIMESTAMP_NTZ))")
+        bad = ~F.col("sb_priority").isin(*PRIORITIES) if p == "sb" else (F.col("pb_quantity") <= 0) | ~F.col("pb_price_type").isin(*PRICE_TYPES)
         return (
             F.when(F.col(f"{p}_status").isNotNull() & ~F.col(f"{p}_status").isin(*BOOKING_STATUSES), "bad_status")
             .when(F.col(f"{p}_preferred_date").isNotNull() & (slot < ts(as_datetime(as_of))), "past_slot")
+            .when(bad, "bad_value")
         )
     if table == "user_account":
         return F.when(F.col("ua_role_id").isNotNull() & ~F.col("ua_role_id").isin(1, 2, 3), "bad_role")
     if table in ("warehouse", "inventory"):
         col = "quantity" if table == "inventory" else "whouse_storage_capacity"
-        return F.when(F.col(col) < 0, "negative")
+        negative = F.when(F.col(col) < 0, "negative")
+        return negative.when(~F.col("inve_type").isin(*STOCK_TYPES), "bad_value") if table == "inventory" else negative
     return None
 
 
@@ -142,7 +149,8 @@ def patch_rows(t, table: str, patches: DataFrame, as_of=AS_OF) -> dict[str, Data
     live = base
     if table not in EDIT_DELETED and table in DELETED_AT:
         live = base.filter(is_live(DELETED_AT[table]))
-    present = live.select(F.col(key).alias("_k"), F.lit(True).alias("_found"))
+    stored_time = next((F.col(c) for c in base.columns if c.endswith("_preferred_time")), F.lit(None))
+    present = live.select(F.col(key).alias("_k"), F.lit(True).alias("_found"), stored_time.cast("int").alias("_stored_time"))
     rule = _patch_rule(table, as_of)
     checked = patches.join(present, F.col(key) == F.col("_k"), "left").withColumn(
         "reason",

@@ -1,5 +1,7 @@
 import datetime as dt
 
+import pytest
+
 from coolcrew.operators import maintenance
 from coolcrew.sources.tables import load_tables
 from tests.conftest import data_dir
@@ -87,3 +89,17 @@ def test_one_type_per_new_code(spark):
         1: "missing_field", 2: None, 3: "code_taken", 4: "code_taken", 5: None, 6: "code_taken", 7: None}
     codes = [r.st_code for r in out["service_type"].collect()]
     assert len(codes) == len(set(codes))
+
+
+@pytest.mark.parametrize("table,column,bad", [
+    ("service_booking", "sb_priority", "whenever"), ("product_booking", "pb_quantity", 0),
+    ("product_booking", "pb_price_type", "free"), ("inventory", "inve_type", "Lost"),
+])
+def test_patches_keep_values_valid(spark, table, column, bad):
+    t = load_tables(spark, data_dir("sf0.01"))
+    base = t.table(table)
+    key, deleted = base.columns[0], base.columns[-1]
+    row = base.filter(f"{deleted} IS NULL").select(key).first()[0]
+    kind = base.schema[column].dataType.simpleString()
+    patches = spark.createDataFrame([(row, 1, bad)], f"{key} bigint, seq bigint, {column} {kind}")
+    assert maintenance.patch_rows(t, table, patches)["report"].first()["reason"] == "bad_value"
