@@ -57,11 +57,18 @@ class SeverityModel:
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_grade: int = SAMPLE_PER_GRADE) -> DataFrame:
     """Up to ``per_grade`` texts of each grade, picked by a hash of doc_id: grade, text.
 
-    Labels without a grade or doc_id and documents without text are left out.
+    Labels without a grade or doc_id and documents without text are left out; a repeated label counts
+    once.  Counts by slice of the hash range first leave only slices that the sample reaches into, so
+    one common grade isn't sorted whole in one task.
     """
-    order = Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = labels.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna()
-    picked = picked.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_grade)
+    named = labels.select("doc_id", F.col("grade").cast("int").alias("grade")).dropna().distinct()
+    named = named.withColumn("_hash", F.xxhash64("doc_id")).withColumn("_slice", F.shiftright("_hash", 50))
+    before = Window.partitionBy("grade").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = named.groupBy("grade", "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    slices = slices.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).filter(F.col("_before") < per_grade)
+    order = Window.partitionBy("grade").orderBy("_hash", "doc_id")
+    picked = named.join(F.broadcast(slices.select("grade", "_slice")), ["grade", "_slice"])  # 16,384 slices a grade
+    picked = picked.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_grade).select("doc_id", "grade")
     # The sample's size is bounded, so it can be broadcast.
     return docs.select("doc_id", "text").dropna().join(F.broadcast(picked), "doc_id").select("grade", "text")
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from coolcrew.llm import decontamination, language, licenses, mixing, sharding, similarity, toxicity
@@ -195,3 +196,12 @@ def test_severity_orders_grades(spark, docs, nothing):
     labels = rows.select("doc_id", "toxic")
     assert toxicity.drop_toxic(docs, labels.limit(0)).count() == docs.count()
     assert toxicity.toxicity_report(nothing, labels).count() == 0
+
+
+def test_sample_takes_the_first_of_each_grade_by_hash(spark):
+    rows = spark.range(5_000).selectExpr("id AS doc_id", "'x' AS text", "IF(id % 10 = 0, 1, 0) AS grade")
+    labels = rows.select("doc_id", "grade")
+    sample = toxicity.labelled_sample(rows.select("doc_id", F.col("doc_id").cast("string").alias("text")), labels.union(labels), 300)
+    ranked = labels.withColumn("n", F.row_number().over(Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"))))
+    assert {(r.grade, int(r.text)) for r in sample.collect()} == {(r.grade, r.doc_id) for r in ranked.filter("n <= 300").collect()}
+    assert sample.count() == 600
