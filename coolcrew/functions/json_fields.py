@@ -55,10 +55,10 @@ def blank(value: Column) -> Column:
 
 def as_long(value: Column) -> Column:
     """An integral id from a JSON number or digit string, else null."""
-    return F.when(value.rlike(r"^-?[0-9]+$"), value.try_cast("bigint"))
+    return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast("bigint"))
 
 
 def positive_int(value: Column) -> Column:
     """A positive integer from a JSON number or digit string, else null."""
-    n = F.when(value.rlike(r"^[0-9]+$"), value.try_cast("int"))
+    n = F.when(value.rlike(r"\A[0-9]+\z"), value.try_cast("int"))
     return F.when(n > 0, n)

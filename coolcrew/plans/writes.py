@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolcrew.operators import accounts, catalog_edits, crews, intake, merging, quality, scheduling, screens, stock, stock_moves
+from coolcrew.operators import accounts, catalog_edits, crews, intake, merging, quality, references, scheduling, screens, stock, stock_moves
 from coolcrew.session import new_output_path
 from coolcrew.sources import snapshot
 from coolcrew.sources.tables import TABLE_SCHEMAS, load_tables, table_schema, write_table
@@ -159,7 +159,8 @@ def ingest_product_documents(spark: SparkSession, location: str, output: str | N
     return persist(spark, "ingest_product_documents", {
         "report": out["report"], "rejects": out["rejects"],
         "product": t.product.unionByName(out["product"]),
-        "product_feature": out["product_feature"], "product_spec": out["product_spec"],
+        "product_feature": t.product_feature.unionByName(out["product_feature"]),
+        "product_spec": t.product_spec.unionByName(out["product_spec"]),
         "product_variant": t.product_variant.unionByName(variants),
     }, output)
 
@@ -225,6 +226,18 @@ def replace_product_children(spark: SparkSession, location: str, output: str | N
                    catalog_edits.replace_product_children(load_tables(spark, location)), output)
 
 
+def refresh_spec_sheets(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Apply product edits to features and specs and publish the sheets of the stored result."""
+    output = output or new_output_path(spark, "refresh_spec_sheets")
+    for name, table in catalog_edits.edit_spec_sheets(load_tables(spark, location)).items():
+        write_table(table, output, name)
+    return persist(spark, "refresh_spec_sheets", {"report": catalog_edits.spec_sheets(load_tables(spark, output))}, output)
+
+
+def resolve_request_references(spark: SparkSession, location: str) -> DataFrame:
+    return references.resolve_references(load_tables(spark, location))
+
+
 def sync_crew(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
     return persist(spark, "sync_crew", crews.sync_crew(load_tables(spark, location)), output)
 

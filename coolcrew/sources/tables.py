@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve business tables and a lazy, typed loader.
+"""Declared schemas of the business tables and a lazy, typed loader.
 
 Every job reads through :class:`Tables`, so each table is read with an
 explicit schema (no inference, no full-file listing of types) and Spark can
@@ -74,9 +74,19 @@ TABLE_SCHEMAS: dict[str, str] = {
         "request_id bigint, received_at timestamp_ntz, client_sent_at timestamp_ntz, actor_id bigint, "
         "kind string, body string"
     ),
+    "product_feature": (
+        "feature_id bigint, feature_name string, prod_id bigint, feature_created_at timestamp_ntz, "
+        "feature_updated_at timestamp_ntz, feature_deleted_at timestamp_ntz"
+    ),
+    "product_spec": (
+        "spec_id bigint, spec_name string, spec_value string, prod_id bigint, spec_created_at timestamp_ntz, "
+        "spec_updated_at timestamp_ntz, spec_deleted_at timestamp_ntz"
+    ),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(TABLE_SCHEMAS)
+# Lists that belong to products; extracts of the twelve main tables can come without them.
+DETAIL_TABLES = ("product_feature", "product_spec")
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in TABLE_SCHEMAS if name not in DETAIL_TABLES)
 
 # Soft-delete column of each table; tables without one are always live.
 DELETED_AT: dict[str, str | None] = {
@@ -92,6 +102,8 @@ DELETED_AT: dict[str, str | None] = {
     "warehouse": "whouse_deleted_at",
     "inventory": "inve_deleted_at",
     "api_request": None,
+    "product_feature": "feature_deleted_at",
+    "product_spec": "spec_deleted_at",
 }
 
 
