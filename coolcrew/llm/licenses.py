@@ -4,7 +4,7 @@ Each licence has templates: short notices with phrases that must stand in a matc
 rarest words (of highest inverse document frequency over all templates) are its anchors.  An anchor in
 a text proposes where the template would begin; each further template word that stands at its relative
 position supports the proposal.  A proposal becomes a match if enough words support it and a mandatory
-phrase stands within its reach.  Plain phrases of some licences are also reported wherever they stand.
+phrase stands within its reach, outside the sentences in which one licence mentions another.  Plain phrases of some licences are also reported wherever they stand.
 """
 
 from __future__ import annotations
@@ -36,14 +36,38 @@ TEMPLATES = (
     ("apache-2", "licensed under the apache license version 2 0", ("apache license version 2",)),
     ("gpl-3", "this work is licensed under the gnu general public license version 3", ("gnu general public license version 3",)),
     ("gpl-2", "this work is licensed under the gnu general public license version 2", ("gnu general public license version 2",)),
+    *((f"gpl-{v}", f"under the terms of the gnu general public license as published by the free software foundation either version {v} of the license",
+       (f"gnu general public license as published by the free software foundation either version {v}",
+        f"gnu general public license as published by the free software foundation version {v}")) for v in (2, 3)),
+    *((f"gpl-{v}", f"under the terms of the gnu general public license version {v} as published by the free software foundation",
+       (f"under the terms of the gnu general public license version {v}",)) for v in (2, 3)),
+    ("gpl-3", "gnu general public license version 3 29 june 2007", ("gnu general public license version 3 29 june 2007",)),
+    ("gpl-2", "gnu general public license version 2 june 1991", ("gnu general public license version 2 june 1991",)),
     ("lgpl", "licensed under the gnu lesser general public license", ("gnu lesser general public license",)),
+    ("lgpl", "under the terms of the gnu library general public license as published by the free software foundation",
+     ("gnu library general public license as published by the free software foundation",)),
+    ("lgpl", "gnu library general public license version 2 june 1991", ("gnu library general public license version 2 june 1991",)),
     ("agpl-3", "licensed under the gnu affero general public license version 3", ("gnu affero general public license",)),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
      ("redistribution and use in source and binary forms",)),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0", ("mozilla public license",)),
     ("cc-by-nc", "licensed under cc by nc 4 0", ("cc by nc",)),
+    ("cc-by-nc", "creative commons attribution noncommercial 4 0 international", ("attribution noncommercial",)),
     ("cc-by-sa", "licensed under cc by sa 4 0", ("cc by sa",)),
+    ("cc-by-sa", "creative commons attribution sharealike 4 0 international", ("attribution sharealike",)),
     ("cc0", "to the extent possible under law the author has waived all copyright cc0 1 0 universal", ("cc0 1 0",)),
+    ("cc0", "cc0 1 0 universal", ("cc0 1 0 universal",)),
+    ("cc0", "has waived all copyright and related or neighboring rights to", ("waived all copyright and related or neighboring rights",)),
+)
+# Sentences in which the text of one licence names another one.
+MENTIONS = (
+    "use with the gnu affero general public license",
+    "licensed under version 3 of the gnu affero general public license into a single combined work",
+    "the special requirements of the gnu affero general public license section 13",
+    "use the gnu lesser general public license instead of this license",
+    "software is covered by the gnu lesser general public license instead",
+    "secondary license means either the gnu general public license version 2 0 the gnu lesser general public license version 2 1 "
+    "the gnu affero general public license version 3 0",
 )
 ANCHORS = 3
 SUPPORT = 0.6  # share of a template's words that stand in place
@@ -55,8 +79,14 @@ def _hash(words: list[str]) -> list[int]:
 
 
 def build_index(templates: tuple = TEMPLATES) -> tuple[list[tuple], dict[int, list[tuple[int, int]]]]:
-    """Templates as (label, word hashes, mandatory phrases), and postings (template, position) of anchors."""
-    hashed = [(label, _hash(notice.split()), [_hash(p.split()) for p in phrases]) for label, notice, phrases in templates]
+    """Templates as (label, word hashes, mandatory phrases), and postings (template, position) of anchors.
+
+    With each mandatory phrase stand the sentences that only mention it.
+    """
+    def required(phrase: str) -> tuple[list[int], list[list[int]]]:
+        return _hash(phrase.split()), [_hash(m.split()) for m in MENTIONS if f" {phrase} " in f" {m} "]
+
+    hashed = [(label, _hash(notice.split()), [required(p) for p in phrases]) for label, notice, phrases in templates]
     seen = Counter(h for _, words, _ in hashed for h in set(words))
     postings: dict[int, list[tuple[int, int]]] = {}
     for k, (_, words, _) in enumerate(hashed):
@@ -79,6 +109,12 @@ def find_phrase(hashes: np.ndarray, phrase: list[int], low: int = 0, high: int |
     return at + low
 
 
+def _stands(hashes: np.ndarray, phrase: list[int], mentions: list[list[int]], low: int, high: int) -> bool:
+    """Whether the phrase stands between ``low`` and ``high`` at a place that no mention covers."""
+    ends = [int(at) + len(phrase) for at in find_phrase(hashes, phrase, low, high)]
+    return any(not any(len(find_phrase(hashes, m, max(end - len(m), 0), end - len(phrase) + len(m))) for m in mentions) for end in ends)
+
+
 def match_templates(hashes: np.ndarray, anchors: np.ndarray, index: tuple) -> Iterator[tuple[str, float]]:
     """Label and share of supporting words of every match in one text; ``anchors`` are word numbers."""
     templates, postings = index
@@ -87,7 +123,7 @@ def match_templates(hashes: np.ndarray, anchors: np.ndarray, index: tuple) -> It
         label, words, phrases = templates[k]
         low, high = max(begin, 0), min(begin + len(words), len(hashes))
         in_place = np.count_nonzero(hashes[low:high] == np.array(words, np.uint64)[low - begin : high - begin])
-        if in_place >= SUPPORT * len(words) and any(len(find_phrase(hashes, p, low, high)) for p in phrases):
+        if in_place >= SUPPORT * len(words) and any(_stands(hashes, *p, low, high) for p in phrases):
             yield label, in_place / len(words)
 
 

@@ -168,6 +168,31 @@ def test_license_phrases_equal_brute_force(docs, nothing, texts):
     assert all(0 <= r.score <= 1 for r in rows) and licenses.license_report(nothing).count() == 0
 
 
+def test_published_license_notices_in_longer_texts(spark):
+    header = ("This program is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as "
+              "published by\n * the Free Software Foundation{} version {}{}\n *\n * This program is distributed in the hope that it will be useful")
+    later = " of the License, or\n * (at your option) any later version."
+    notices = [
+        ("gpl-3", header.format(":", "", ", either", 3, later)), ("gpl-2", header.format(";", "", "; either", 2, later)),
+        ("gpl-3", header.format(":", "", ",", 3, ".")), ("gpl-2", header.format(";", "", ";", 2, " of the License.")),
+        ("lgpl", header.format(";", "Lesser ", "; either", "2.1", later)), ("lgpl", header.format(";", "Library ", "; either", 2, later)),
+        ("agpl-3", header.format(":", "Affero ", ", either", 3, later)),
+        ("gpl-2", "it under the terms of the GNU General Public License version 2 as\npublished by the Free Software Foundation."),
+        ("gpl-3", "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc."),
+        ("gpl-2", "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\nCopyright (C) 1989, 1991 Free Software Foundation, Inc."),
+        ("cc-by-sa", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+        ("cc-by-nc", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+        ("cc0", "To the extent possible under law, the editor has waived all copyright and related or neighboring rights to this work."),
+        ("", "13. Use with the GNU Affero General Public License. If this is what you want to do, use the GNU Lesser General\n"
+             "Public License instead of this License."),
+        ("", "This License refers to version 3 of the GNU General Public License."),
+    ]
+    filler = " ".join(f"line{k} of the program" for k in range(300))
+    docs = spark.createDataFrame([(k, f"{filler}\n{text}\n{filler}") for k, (_, text) in enumerate(notices)], "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.license_report(docs).collect()}
+    assert [got[k] for k in range(len(notices))] == [label for label, _ in notices]
+
+
 def test_languages_are_told_apart(spark, nothing):
     parts = {"aa": "the and thing of sure", "bb": "der und schein ist für", "cc": "que les eau pour été"}
     rows = [(k, " ".join(v.split()[(k * 7 + j * (1 + k % 4)) % 5] for j in range(5 + k % 30)), lang) for k in range(300)
