@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from coolcrew.llm import tokens
 from coolcrew.llm.components import connected_components
-from coolcrew.session import checkpointed
+from coolcrew.session import checkpointed, new_output_path
 
 COUNTER_BITS = 20
 BLOCK_ROWS = 512
@@ -287,9 +287,15 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
 
 def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of similar ones, that of the smallest doc_id, unchanged.
+    """One document of each group of similar ones, unchanged: the first row of the smallest doc_id.
 
-    Documents without a doc_id are kept; rows that repeat a kept doc_id stay as they are.
+    Rows without a doc_id come last.  Rows are told apart by numbers of their own, stored with them once,
+    so doc_ids may repeat or be missing.
     """
-    lost = similar_documents(docs, n, percent).filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(lost, "doc_id", "left_anti").select(*docs.columns)
+    path = new_output_path(docs.sparkSession, "numbered_documents")
+    docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).write.parquet(path)
+    rows = docs.sparkSession.read.schema(T.StructType([T.StructField("doc", docs.schema), T.StructField("row", T.LongType())])).parquet(path)
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
+    found = similar_documents(rows.select(place.alias("doc_id"), "doc.text"), n, percent)
+    kept = found.filter("doc_id = component_id").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

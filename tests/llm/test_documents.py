@@ -150,10 +150,18 @@ def test_similar_documents_equal_brute_force(spark, texts, monkeypatch, n, perce
 def test_drop_similar_keeps_one_of_each_group(docs, nothing):
     kept = similarity.drop_similar(docs, 3, 80)
     ids = {r.doc_id for r in kept.select("doc_id").collect()}
-    assert kept.columns == docs.columns and {1, 4, 5, 6, 7, 9, None} <= ids and not {2, 3, 8} & ids
+    assert kept.columns == docs.columns and {1, 4, 5, 6, 7, 9} <= ids and not {2, 3, 8, None} & ids
+    assert kept.filter("doc_id = 7").count() == 1
     assert similarity.similar_documents(nothing).count() == 0
 
 
+def test_drop_similar_tells_rows_apart(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(20)) for x in "abc")
+    rows = [(5, a), (3, a), (3, a), (5, b), (None, a), (None, c), (None, c), (None, b), (8, None), (8, None), (None, "")]
+    kept = similarity.drop_similar(make(spark, rows), 3, 80).select("doc_id", "text").collect()
+    assert Counter(map(tuple, kept)) == Counter([(3, a), (5, b), (None, c), (8, None), (8, None), (None, "")])
+
+
 def test_license_phrases_equal_brute_force(docs, nothing, texts):
     rows = licenses.license_report(docs).collect()
     got = Counter((r.doc_id, r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in rows)
