@@ -1,6 +1,7 @@
 """Shards of near-equal bytes from a k-d tree over document metadata.
 
-The tree starts with all documents and is to end in a given number of leaves.  Each node is cut
+The tree starts with all documents and ends in leaves of about the wanted bytes, or in a given number of
+leaves.  Each node is cut
 once, along the widest of its dimensions, at the weighted median (for an odd number of leaves, the
 matching quantile) of the documents' bytes.  All nodes of a level are cut together.  The medians are
 found in the distributed table: bytes are summed by the leading digits of the coordinate, only the
@@ -10,6 +11,8 @@ there ends the search.  Only the cuts, fewer than the shards, reach the driver.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +20,7 @@ from coolcrew.functions.ranking import with_position
 from coolcrew.session import checkpointed
 
 OVERHEAD_BYTES = 8
+TARGET_BYTES = 128 << 20
 DIGITS = 3  # hexadecimal digits by which one pass narrows a cut
 FEW_ROWS = 10_000
 
@@ -95,13 +99,16 @@ def _cuts(rows: DataFrame, want: dict[int, float]) -> dict[int, str]:
     return cuts
 
 
-def kd_shards(rows: DataFrame, shards: int) -> DataFrame:
+def kd_shards(rows: DataFrame, shards: int | None = None, target_bytes: int = TARGET_BYTES) -> DataFrame:
     """Add ``shard`` (0 to ``shards - 1``) to rows of :func:`text_metadata`, sizes near equal.
 
+    Without a number of shards, there are as many as it takes for none to exceed ``target_bytes`` on average.
     A node is named by its first shard.  Every row gets a shard, also when there are fewer rows than
     shards; some shards then stay empty.
     """
     rows = checkpointed(rows.withColumn("node", F.lit(0)))
+    if shards is None:
+        shards = max(1, math.ceil((rows.agg(F.sum("size").alias("size")).first()["size"] or 0) / target_bytes))
     width = {0: shards}
     while max(width.values()) > 1:
         wide, size = _widest(rows)
@@ -119,27 +126,27 @@ def kd_shards(rows: DataFrame, shards: int) -> DataFrame:
     return rows.withColumnRenamed("node", "shard")
 
 
-def shard_documents(docs: DataFrame, shards: int = 24) -> DataFrame:
-    """Assign every document to one of ``shards`` shards of near-equal UTF-8 bytes.
+def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Assign every document to one of ``shards`` shards of near-equal UTF-8 bytes, or to shards of about ``target_bytes``.
 
     Returns doc_id, size (bytes of the text plus 8), text_crc32, law, shard, slot (gapless from 0
     within a shard) and grown_shard (always null: shards aren't bound to keys).  Equal texts share a
     shard unless a cut has to fall between them.  Null doc_ids and texts and repeated rows are kept.
     """
-    placed = kd_shards(text_metadata(docs), shards).select("doc_id", "size", "text_crc32", "shard", "by_size")
+    placed = kd_shards(text_metadata(docs), shards, target_bytes).select("doc_id", "size", "text_crc32", "shard", "by_size")
     return with_position(placed, [F.asc("by_size")], "slot", groups=["shard"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         (F.col("slot") - 1).alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
     )
 
 
-def assign_shards(docs: DataFrame, shards: int = 24) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int | None = None, target_bytes: int = TARGET_BYTES) -> DataFrame:
     """The documents with a ``shard`` column (one of that name is replaced), for a write with ``partitionBy("shard")``.
 
     The assignment is found on narrow metadata and joined back by doc_id and text hash, so texts are
     moved once.  Rows that repeat both share the shard of the first of them.
     """
-    found = shard_documents(docs, shards).groupBy("doc_id", "text_crc32").agg(F.min("shard").alias("shard"))
+    found = shard_documents(docs, shards, target_bytes).groupBy("doc_id", "text_crc32").agg(F.min("shard").alias("shard"))
     rows = docs.drop("shard")
     crc = F.crc32(F.coalesce(F.encode("text", "UTF-8"), F.lit(b"")))
     rows = rows.select(F.struct("*").alias("_doc"), F.col("doc_id").alias("_id"), crc.alias("_crc"))

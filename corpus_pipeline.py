@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """The mix with a shard number for each document, shards near equal in bytes."""
-    return sharding.assign_shards(docs, shards=24)
+    """The mix with a shard number for each document, shards near equal in bytes, as many as their wanted size takes."""
+    return sharding.assign_shards(docs, target_bytes=sharding.TARGET_BYTES)
 
 
 STAGES = [

@@ -65,6 +65,14 @@ def test_shards_are_near_equal_and_gapless(docs, nothing, texts):
     assert sharding.assign_shards(docs, 6).count() == len(texts)
 
 
+def test_shards_grow_in_number_not_in_bytes(spark):
+    for n in (100, 400):
+        docs = make(spark, [(k, f"{k:04d}" + "x" * 988) for k in range(n)])
+        size = Counter(r.shard for r in sharding.assign_shards(docs, target_bytes=20_000).select("shard").collect())
+        assert size == dict.fromkeys(range(n // 20), 20)
+    assert {r.shard for r in sharding.assign_shards(docs).select("shard").collect()} == {0}
+
+
 def test_mix_takes_the_wanted_words(spark, docs, nothing, texts):
     rows = mixing.mix_report(docs).collect()
     assert Counter(r.doc_id for r in rows) == Counter(i for i, _ in texts)
