@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -139,27 +140,48 @@ def records_from(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
             yield found
 
 
+def _headers(head: bytes) -> dict[str, str]:
+    """Header fields after the first line, by their names in lower case."""
+    lines = [line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:]]
+    return {name.strip().lower(): value.strip() for name, colon, value in lines if colon}
+
+
+def _number(text: str | None) -> int | None:
+    return int(text) if text and re.fullmatch(r"-?[0-9]+", text) else None
+
+
 def parse_record(data: bytes) -> dict:
-    """page_id, payload_bytes, payload_digest, record_type, refers_to, url and html of a record."""
+    """The columns of ``READ_SCHEMA`` for one record of any type; what its headers don't tell is null.
+
+    Only ids that :func:`record` gives name a page.  The payload of an HTTP message is its body, that of
+    any other record its whole block.  ``html`` is the payload of records that hold a page.
+    """
     head, _, body = data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = body[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    revisit = fields["WARC-Type"] == "revisit"
-    length = int(http.rsplit(b"Content-Length: ", 1)[1]) if revisit else len(payload)
+    fields = _headers(head)
+    length = _number(fields.get("content-length"))
+    payload = body[:length] if length is not None else body.removesuffix(b"\r\n\r\n")
+    kind, http = fields.get("warc-type"), b""
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, _, payload = payload.partition(b"\r\n\r\n")
+    revisit = kind == "revisit"
+    ids = {name: value[1:-1] if value.startswith("<") else value for name, value in fields.items() if name in ("warc-record-id", "warc-refers-to")}
 
     def page(name: str) -> int | None:
-        value = fields.get(name, "").removeprefix(f"<{PAGE_URI}").removesuffix(">")
-        return int(value) if value and value != "None" else None
+        value = ids.get(name, "")
+        return _number(value.removeprefix(PAGE_URI)) if value.startswith(PAGE_URI) else None
 
+    digest = fields.get("warc-payload-digest")
     return {
-        "page_id": page("WARC-Record-ID"), "payload_bytes": length,
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:") if revisit else payload_digest(payload),
-        "record_type": fields["WARC-Type"], "refers_to": page("WARC-Refers-To") if revisit else None,
-        "url": fields.get("WARC-Target-URI"), "html": None if revisit else payload.decode("utf-8", "replace"),
+        "page_id": page("warc-record-id"), "payload_bytes": _number(_headers(http).get("content-length")) if revisit else len(payload),
+        "payload_digest": (digest and digest.removeprefix("sha1:")) if revisit else payload_digest(payload),
+        "record_type": kind, "refers_to": page("warc-refers-to") if revisit else None, "url": fields.get("warc-target-uri"),
+        "html": payload.decode("utf-8", "replace") if kind in ("response", "resource", "conversion") else None,
+        "record_id": ids.get("warc-record-id"), "refers_to_id": ids.get("warc-refers-to"),
     }
 
 
-READ_SCHEMA = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, html string"
+READ_SCHEMA = ("page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, html string, "
+               "record_id string, refers_to_id string")
 
 
 def read_archives(archives: DataFrame, folder: str, columns: list[str], range_bytes: int = RANGE_BYTES) -> DataFrame:

@@ -1,5 +1,6 @@
 """Chat, page and vector operators over small rows.  All turns and pages are made up for the tests."""
 
+import gzip
 import hashlib
 
 import numpy as np
@@ -44,6 +45,32 @@ def test_archives_round_trip(spark, out_dir, range_bytes):
     assert warc.archive_pages(df.limit(0), out_dir).count() == 0
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    # These records are made up in the form that crawlers write.
+    page, http = "<p>é</p>", "Content-Type: application/http; msgtype="
+    ids = [f"urn:uuid:00000000-0000-4000-8000-00000000000{k}" for k in range(4)]
+    records = [
+        ("warcinfo", ["Content-Type: application/warc-fields"], "software: crawler\r\n"),
+        ("request", [http + "request", "WARC-Target-URI: http://a/"], "GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+        ("response", [http + "response", "WARC-Target-URI: http://a/"], f"HTTP/1.1 200 OK\r\ncontent-type: text/html\r\n\r\n{page}"),
+        ("revisit", [f"WARC-Refers-To: <{ids[2]}>"], ""),
+    ]
+    data = b""
+    for record_id, (kind, lines, body) in zip(ids, records, strict=True):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <{record_id}>", *lines, f"Content-Length: {len(body.encode())}"]
+        data += gzip.compress(("\r\n".join(head) + f"\r\n\r\n{body}\r\n\r\n").encode())
+    path = tmp_path / "crawl.warc.gz"
+    path.write_bytes(data)
+    archives = spark.createDataFrame([(str(path), len(data))], "path string, bytes long")
+    columns = ["record_id", "record_type", "page_id", "url", "payload_bytes", "payload_digest", "html", "refers_to_id", "refers_to"]
+    got = {tuple(r) for r in warc.read_archives(archives, str(tmp_path), columns, 200).collect()}
+    info, none, sent = (warc.payload_digest(p.encode()) for p in ("software: crawler\r\n", "", page))
+    assert got == {
+        (ids[0], "warcinfo", None, None, 19, info, None, None, None), (ids[1], "request", None, "http://a/", 0, none, None, None, None),
+        (ids[2], "response", None, "http://a/", len(page.encode()), sent, page, None, None), (ids[3], "revisit", None, None, None, None, None, ids[2], None),
+    }
+
+
 def test_neighbors_recall_and_odd_vectors(spark):
     random = np.random.default_rng(5)
     vectors = random.normal(size=(3000, 16))
