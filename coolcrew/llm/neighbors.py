@@ -1,6 +1,8 @@
 """Approximate nearest neighbours along shifted Hilbert curves.
 
-Vectors are projected to a few random directions, and a Hilbert curve through that space orders them.
+Nearness is the inner product, which also grows with a vector's length.  One more coordinate gives all
+candidates the same length, and queries have 0 there, so that the nearest by angle are those of the
+largest inner product.  These vectors are projected to a few random directions, and a Hilbert curve through that space orders them.
 Several curves, each with directions and a shift of its own, order them in different ways.  Every curve
 is range-partitioned into parts of bounded rows.  A query is compared, in its own dimension, with the
 vectors in a window around its place on each curve, and the results of all windows merge.
@@ -88,17 +90,20 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
 
 
-def _places(rows: DataFrame) -> DataFrame:
-    """Each vector's place (from 1) on each curve."""
+def _places(rows: DataFrame, longest: float) -> DataFrame:
+    """The place (from 1) on each curve of each vector, as a query if it ``asks``, else as a candidate."""
     def keys(batch: pa.RecordBatch) -> list[pa.Array]:
         x = _matrix(batch.column("vector")) if len(batch) else np.zeros((0, 1))
-        x /= np.sqrt((x * x).sum(1, keepdims=True))
+        length = np.sqrt((x * x).sum(1, keepdims=True))
+        asks = batch.column("asks").to_numpy(zero_copy_only=False).astype(bool)[:, None]
+        whole = np.where(asks, length, np.maximum(length, longest)) if len(batch) else length
+        x = np.hstack([x / whole, np.sqrt(np.maximum(1 - (length / whole) ** 2, 0))])
         places = np.stack([curve_keys(x, c) for c in range(CURVES)], 1)
         return [pa.ListArray.from_arrays(pa.array(np.arange(0, places.size + 1, CURVES, dtype=np.int32)), pa.array(places.ravel()))]
 
-    found = tokens.mapped(rows, ["row_id"], [T.StructField("keys", T.ArrayType(T.LongType()))], ["vector"], keys)
-    found = found.select("row_id", F.posexplode("keys").alias("curve", "key"))
-    return with_position(found, [F.asc("key"), F.asc("row_id")], "place", groups=["curve"]).select("row_id", "curve", "place")
+    found = tokens.mapped(rows, ["row_id", "asks"], [T.StructField("keys", T.ArrayType(T.LongType()))], ["vector"], keys)
+    found = found.select("row_id", "asks", F.posexplode("keys").alias("curve", "key"))
+    return with_position(found, [F.asc("key"), F.asc("row_id"), F.asc("asks")], "place", groups=["curve"]).select("row_id", "asks", "curve", "place")
 
 
 def _nearest(query: np.ndarray, own: int, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple:
@@ -120,13 +125,16 @@ def nearest_neighbors(vectors: DataFrame, queries: str, k: int = 20, reach: floa
     the smaller vec_id.  ``reach`` trades time for recall.  Rows that repeat a vec_id count as rows.
     """
     rows = usable_vectors(vectors)
-    window = max(int(reach * rows.count()), 2 * k)
-    placed = checkpointed(_places(rows)).join(rows, "row_id")
+    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    longest = rows.agg(F.sqrt(F.max(square)).alias("length")).first()["length"] or 0.0
+    both = rows.withColumn("asks", F.lit(False)).union(rows.filter(queries).withColumn("asks", F.lit(True)))
+    window = max(int(reach * both.count()), 2 * k)
+    placed = checkpointed(_places(both, longest)).join(rows, "row_id")
     part = F.floor(F.col("place") / PART_ROWS)
-    parts = placed.select("curve", part.alias("part"), F.lit(False).alias("asks"), "row_id", "vec_id", "vector")
+    parts = placed.filter("NOT asks").select("curve", part.alias("part"), "asks", "row_id", "vec_id", "vector")
     first, last = F.floor((F.col("place") - window) / PART_ROWS), F.floor((F.col("place") + window) / PART_ROWS)
-    asked = placed.filter(queries).select(
-        "curve", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)).alias("part"), F.lit(True).alias("asks"), "row_id", "vec_id", "vector")
+    asked = placed.filter("asks").select(
+        "curve", F.explode(F.sequence(F.greatest(first, F.lit(0)), last)).alias("part"), "asks", "row_id", "vec_id", "vector")
     keys = ["curve", "part"]
     names = ["query_row", "query_id", "row", "vec_id", "score"]
 

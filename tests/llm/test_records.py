@@ -94,6 +94,19 @@ def test_neighbors_recall_and_odd_vectors(spark):
     assert [r["rank"] for r in few] == [1, 2]
 
 
+@pytest.mark.parametrize(("spread", "reach", "least"), [(0.0, 0.12, 0.9), (1.0, 0.04, 0.9)])
+def test_neighbors_recall_over_many_parts(spark, monkeypatch, spread, reach, least):
+    monkeypatch.setattr(neighbors, "PART_ROWS", 64)
+    random = np.random.default_rng(5)
+    x = random.normal(size=(3000, 16)) * random.lognormal(0, spread, (3000, 1))
+    df = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbors.nearest_neighbors(df, "vec_id % 20 = 0", 20, reach).collect()}
+    scores = x[::20] @ x.T
+    scores[np.arange(150), np.arange(0, 3000, 20)] = -np.inf
+    hits = sum((20 * q, int(v)) in found for q, best in enumerate(np.argsort(-scores, axis=1)[:, :20]) for v in best)
+    assert hits >= least * 150 * 20
+
+
 def test_hilbert_neighbours_are_adjacent():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = neighbors.hilbert_keys(cells, 3)
