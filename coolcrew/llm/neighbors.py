@@ -61,15 +61,23 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
-    """Places of unit vectors on one of the curves."""
+def curve_cells(vectors: np.ndarray, curve: int) -> np.ndarray:
+    """Grid points of unit vectors for one of the curves, of ``BITS + 1`` bits per coordinate.
+
+    The shift is up to half the grid, so borders between large cells lie elsewhere for every curve.
+    """
     random = np.random.default_rng([SEED, curve])
     n = vectors.shape[1]
     directions = np.linalg.qr(random.normal(size=(n, n)))[0][:, : min(DIRECTIONS, n)]
-    shift = random.uniform(0, 1, directions.shape[1])
+    shift = random.uniform(0, 1 << (BITS - 1), directions.shape[1])
     # Most coordinates of a unit vector lie within two deviations of 0.
-    cells = ((vectors @ directions) * np.sqrt(n) / 4 + 0.5) * ((1 << BITS) - 1) + shift
-    return hilbert_keys(np.clip(cells, 0, (1 << BITS) - 1), BITS)
+    cells = ((vectors @ directions) * np.sqrt(n) / 4 + 0.5) * ((1 << BITS) - 1)
+    return (np.clip(cells, 0, (1 << BITS) - 1) + shift).astype(np.int64)
+
+
+def curve_keys(vectors: np.ndarray, curve: int) -> np.ndarray:
+    """Places of unit vectors on one of the curves."""
+    return hilbert_keys(curve_cells(vectors, curve), BITS + 1)
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:

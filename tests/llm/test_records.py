@@ -107,6 +107,13 @@ def test_neighbors_recall_over_many_parts(spark, monkeypatch, spread, reach, lea
     assert hits >= least * 150 * 20
 
 
+def test_curves_are_shifted_by_large_shares_of_the_grid():
+    middle = np.array([neighbors.curve_cells(np.zeros((1, 16)), c)[0] for c in range(neighbors.CURVES)])
+    assert (np.ptp(middle, axis=0) > 1 << (neighbors.BITS - 2)).all()
+    ends = np.vstack([np.eye(16), -np.eye(16)])
+    assert all(0 <= neighbors.curve_cells(ends, c).min() and neighbors.curve_cells(ends, c).max() < 2 << neighbors.BITS for c in range(neighbors.CURVES))
+
+
 def test_hilbert_neighbours_are_adjacent():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = neighbors.hilbert_keys(cells, 3)
