@@ -4,12 +4,12 @@ Each licence has templates: short notices with phrases that must stand in a matc
 rarest words (of highest inverse document frequency over all templates) are its anchors.  An anchor in
 a text proposes where the template would begin; each further template word that stands at its relative
 position supports the proposal.  A proposal becomes a match if enough words support it and a mandatory
-phrase stands within its reach, outside the sentences in which one licence mentions another.  Plain phrases of some licences are also reported wherever they stand.
+phrase stands within its reach, outside the sentences in which one licence mentions another.  Plain phrases of some licences are templates as well, with one anchor: all their words have to
+stand in place, and every place is reported.
 """
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 
@@ -81,7 +81,7 @@ def _hash(words: list[str]) -> list[int]:
 def build_index(templates: tuple = TEMPLATES) -> tuple[list[tuple], dict[int, list[tuple[int, int]]]]:
     """Templates as (label, word hashes, mandatory phrases), and postings (template, position) of anchors.
 
-    With each mandatory phrase stand the sentences that only mention it.
+    With each mandatory phrase stand the sentences that only mention it.  Plain phrases come last and have none.
     """
     def required(phrase: str) -> tuple[list[int], list[list[int]]]:
         return _hash(phrase.split()), [_hash(m.split()) for m in MENTIONS if f" {phrase} " in f" {m} "]
@@ -89,12 +89,13 @@ def build_index(templates: tuple = TEMPLATES) -> tuple[list[tuple], dict[int, li
     hashed = [(label, _hash(notice.split()), [required(p) for p in phrases]) for label, notice, phrases in templates]
     seen = Counter(h for _, words, _ in hashed for h in set(words))
     postings: dict[int, list[tuple[int, int]]] = {}
-    for k, (_, words, _) in enumerate(hashed):
-        rare = sorted(set(words), key=lambda h: (-math.log(len(hashed) / seen[h]), words.index(h)))[:ANCHORS]
+    hashed += [(label, _hash(phrase.split()), []) for phrase, label in PHRASES]
+    for k, (_, words, required_phrases) in enumerate(hashed):
+        rare = sorted(set(words), key=lambda h: (seen[h], words.index(h)))[: ANCHORS if required_phrases else 1]
         for at, h in enumerate(words):
             if h in rare:
                 postings.setdefault(h, []).append((k, at))
-    return hashed, postings
+    return [(label, np.array(words, np.uint64), phrases) for label, words, phrases in hashed], postings
 
 
 def find_phrase(hashes: np.ndarray, phrase: list[int], low: int = 0, high: int | None = None) -> np.ndarray:
@@ -115,16 +116,22 @@ def _stands(hashes: np.ndarray, phrase: list[int], mentions: list[list[int]], lo
     return any(not any(len(find_phrase(hashes, m, max(end - len(m), 0), end - len(phrase) + len(m))) for m in mentions) for end in ends)
 
 
-def match_templates(hashes: np.ndarray, anchors: np.ndarray, index: tuple) -> Iterator[tuple[str, float]]:
-    """Label and share of supporting words of every match in one text; ``anchors`` are word numbers."""
+def match_templates(hashes: np.ndarray, anchors: np.ndarray, index: tuple) -> Iterator[tuple[str, float, int | None]]:
+    """Label, share of supporting words and, for a plain phrase, first word of every match in one text.
+
+    ``anchors`` are word numbers.
+    """
     templates, postings = index
     begins = {(k, int(i) - at) for i in anchors for k, at in postings[int(hashes[i])]}
     for k, begin in begins:
         label, words, phrases = templates[k]
         low, high = max(begin, 0), min(begin + len(words), len(hashes))
-        in_place = np.count_nonzero(hashes[low:high] == np.array(words, np.uint64)[low - begin : high - begin])
-        if in_place >= SUPPORT * len(words) and any(_stands(hashes, *p, low, high) for p in phrases):
-            yield label, in_place / len(words)
+        in_place = np.count_nonzero(hashes[low:high] == words[low - begin : high - begin])
+        if not phrases:
+            if in_place == len(words):
+                yield label, 1.0, begin
+        elif in_place >= SUPPORT * len(words) and any(_stands(hashes, *p, low, high) for p in phrases):
+            yield label, in_place / len(words), None
 
 
 FOUND = [T.StructField("n_words", T.LongType()), T.StructField("n_base", T.LongType()), T.StructField("first_word", T.LongType()),
@@ -140,26 +147,21 @@ def license_report(docs: DataFrame) -> DataFrame:
     sorted and joined by commas) and score (the best template's share of words in place; 1 for a phrase).
     """
     index = build_index()
-    phrases = [(_hash(p.split()), label) for p, label in PHRASES]
 
     def scan(batch: pa.RecordBatch) -> list[pa.Array]:
         out: list[tuple] = []
         known = np.array(sorted(index[1]), np.uint64)
         for _, data, bounds in tokens.text_slices(batch.column("text")):
             words = tokens.find_words(data, bounds, tokens.ALNUM)
-            hashes, owner = words.hashes(), words.texts()
-            places: dict[int, list[tuple[int, str]]] = {}
-            for phrase, label in phrases:
-                for at in find_phrase(hashes, phrase).tolist():
-                    if owner[at] == owner[at + len(phrase) - 1]:
-                        places.setdefault(int(owner[at]), []).append((at - int(words.first[owner[at]]), label))
+            hashes = words.hashes()
             anchors = np.flatnonzero(np.isin(hashes, known))
             cuts = np.searchsorted(anchors, words.first)
             for doc in range(len(bounds) - 1):
                 first, end = words.first[doc], words.first[doc + 1]
                 mine = anchors[cuts[doc] : cuts[doc + 1]]
-                found = dict(sorted(match_templates(hashes[first:end], mine - first, index), key=lambda m: m[1])) if len(mine) else {}
-                base = places.get(doc, [])
+                matches = sorted(match_templates(hashes[first:end], mine - first, index), key=lambda m: m[1]) if len(mine) else []
+                found = {label: share for label, share, at in matches if at is None}
+                base = [(at, label) for label, _, at in matches if at is not None]
                 labels = {label for _, label in base}
                 at = [k for k, _ in base]
                 out.append((int(end - first), len(base), min(at, default=None), max(at, default=None), ",".join(sorted(labels)),

@@ -184,6 +184,16 @@ def test_license_phrases_equal_brute_force(docs, nothing, texts):
     assert all(0 <= r.score <= 1 for r in rows) and licenses.license_report(nothing).count() == 0
 
 
+def test_plain_license_phrases_are_found_by_the_index(spark, monkeypatch):
+    """Words that are no anchors propose nothing, so without postings no phrase is found."""
+    docs = spark.createDataFrame([(1, "cc by nc x under the MIT license, cc by nc"), (2, "cc by"), (3, "nc"), (4, "by nc")], "doc_id long, text string")
+    got = {r.doc_id: (r.n_base, r.first_word, r.last_word, r.base_labels) for r in licenses.license_report(docs).collect()}
+    assert got == {1: (3, 0, 8, "cc-by-nc,mit"), **dict.fromkeys((2, 3, 4), (0, None, None, ""))}
+    templates, _ = licenses.build_index()
+    monkeypatch.setattr(licenses, "build_index", lambda: (templates, {}))
+    assert {r.n_base for r in licenses.license_report(docs).collect()} == {0}
+
+
 def test_published_license_notices_in_longer_texts(spark):
     header = ("This program is free software{} you can redistribute it and/or modify\n * it under the terms of the GNU {}General Public License as "
               "published by\n * the Free Software Foundation{} version {}{}\n *\n * This program is distributed in the hope that it will be useful")
