@@ -9,7 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coolcrew.llm import decontamination, language, licenses, mixing, neighbors, sharding, similarity, toxicity, warc
+from coolcrew.llm import (
+    decontamination,
+    language,
+    licenses,
+    mixing,
+    neighbors,
+    secrets,
+    sharding,
+    similarity,
+    toxicity,
+    warc,
+)
 from coolcrew.session import new_output_path
 
 
@@ -54,3 +65,7 @@ def document_toxicity(spark: SparkSession, location: str) -> DataFrame:
 def page_archives(spark: SparkSession, location: str) -> DataFrame:
     """Write all pages to WARC archives in the shared folder and report the records read back."""
     return warc.archive_pages(_table(spark, location, "pages"), new_output_path(spark, "page_archives"))
+
+
+def document_secrets(spark: SparkSession, location: str) -> DataFrame:
+    return secrets.secret_report(_table(spark, location, "documents"))
