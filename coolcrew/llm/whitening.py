@@ -21,6 +21,7 @@ from coolcrew.session import checkpointed
 
 COMPONENTS = 16
 CLUSTER = 1e-3  # eigenvalues closer than this share of the largest have nearly parallel iterates
+MERGING_TASKS = 32
 LEAST = 1e-12  # share of the largest eigenvalue from which on a component counts
 
 
@@ -100,18 +101,24 @@ def principal_components(covariance: np.ndarray, k: int) -> tuple[np.ndarray, np
 
 
 def _total(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The sum of ``measure(vectors)`` over all rows; each task adds up its own batches first."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = None
-        for batch in batches:
-            if len(batch):
-                part = measure(matrix(batch.column("vector"))).ravel()
-                total = part if total is None else total + part
-        if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["at", "total"])
-
-    found = rows.select("vector").mapInArrow(run, "at long, total double").groupBy("at").agg(F.sum("total").alias("total"))
-    return found.toPandas().sort_values("at").total.to_numpy()
+    """The sum of ``measure(vectors)`` over all rows, which each task adds up for its own ones first."""
+    def added(measured: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for batch in batches:
+                if len(batch):
+                    part = measured(matrix(batch.column(0))).ravel()
+                    total = part if total is None else total + part
+            if total is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([total])], names=["total"])
+
+        return run
+
+    found = rows.select("vector").mapInArrow(added(measure), "total array<double>")
+    for tasks in (MERGING_TASKS, 1):
+        found = found.repartition(tasks).mapInArrow(added(lambda totals: totals.sum(0)), "total array<double>")
+    total = found.first()
+    return np.array(total["total"] if total else [])
 
 
 def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
