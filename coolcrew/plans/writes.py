@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolcrew.operators import accounts, catalog_edits, crews, intake, merging, quality, references, scheduling, screens, stock, stock_moves
+from coolcrew.operators import accounts, catalog_edits, crews, intake, merging, quality, references, scheduling, screens, stock, stock_log, stock_moves
 from coolcrew.session import new_output_path
 from coolcrew.sources import snapshot
 from coolcrew.sources.tables import TABLE_SCHEMAS, load_tables, table_schema, write_table
@@ -257,3 +257,19 @@ def merge_duplicate_customers(spark: SparkSession, location: str, as_of=AS_OF, o
     for name, table in merging.absorb_customers(t, report, as_of).items():
         write_table(table, output, name)
     return report
+
+
+def apply_order_edits(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    return persist(spark, "apply_order_edits", stock_log.apply_order_edits(load_tables(spark, location)), output)
+
+
+def stock_movement_ledger(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    """Write the ledger and the closing inventory, and fail unless one explains the other."""
+    t = load_tables(spark, location)
+    output = output or new_output_path(spark, "stock_movement_ledger")
+    report = persist(spark, "stock_movement_ledger", stock_log.stock_movement_ledger(t), output)
+    closing = load_tables(spark, output).inventory
+    wrong = stock_log.unbalanced_stock(t.inventory, report, closing).first()
+    if wrong:
+        raise RuntimeError(f"the ledger doesn't explain the closing stock of {wrong}")
+    return report

@@ -82,10 +82,14 @@ TABLE_SCHEMAS: dict[str, str] = {
         "spec_id bigint, spec_name string, spec_value string, prod_id bigint, spec_created_at timestamp_ntz, "
         "spec_updated_at timestamp_ntz, spec_deleted_at timestamp_ntz"
     ),
+    "order_edit": (
+        "oe_id bigint, oe_received_at timestamp_ntz, oe_actor_id bigint, oe_order_id bigint, oe_action string, "
+        "oe_quantity int, oe_status string, oe_price_type string, oe_preferred_date date, oe_preferred_time int"
+    ),
 }
 
-# Lists that belong to products; extracts of the twelve main tables can come without them.
-DETAIL_TABLES = ("product_feature", "product_spec")
+# Lists that belong to products, and the log of order edits; extracts of the twelve main tables can come without them.
+DETAIL_TABLES = ("product_feature", "product_spec", "order_edit")
 TABLE_NAMES: tuple[str, ...] = tuple(name for name in TABLE_SCHEMAS if name not in DETAIL_TABLES)
 
 # Soft-delete column of each table; tables without one are always live.
@@ -104,6 +108,7 @@ DELETED_AT: dict[str, str | None] = {
     "api_request": None,
     "product_feature": "feature_deleted_at",
     "product_spec": "spec_deleted_at",
+    "order_edit": None,
 }
 
 
