@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolcrew.operators import accounts, catalog_edits, crews, intake, merging, quality, references, scheduling, screens, stock, stock_log, stock_moves
+from coolcrew.operators import accounts, catalog_edits, crews, dispatch, intake, merging, quality, references, scheduling, screens, stock, stock_log, stock_moves
 from coolcrew.session import new_output_path
 from coolcrew.sources import snapshot
 from coolcrew.sources.tables import TABLE_SCHEMAS, load_tables, table_schema, write_table
@@ -273,3 +273,7 @@ def stock_movement_ledger(spark: SparkSession, location: str, output: str | None
     if wrong:
         raise RuntimeError(f"the ledger doesn't explain the closing stock of {wrong}")
     return report
+
+
+def dispatch_open_bookings(spark: SparkSession, location: str, as_of=AS_OF, output: str | None = None) -> DataFrame:
+    return persist(spark, "dispatch_open_bookings", dispatch.dispatch_open_bookings(load_tables(spark, location), as_of), output)
