@@ -8,8 +8,9 @@ A conversation is rendered as::
 
 for every turn.  ``### `` and ``</turn>`` mark turns only where no backslash stands before them.  In
 a text, such a string gets one more backslash than it had, so taking one away restores it.  Every
-conversation is rendered plainly first and parsed; only where the parser doesn't recover the source
-turns are the texts escaped.
+conversation is rendered plainly first and parsed; where the parser doesn't recover the source turns, or
+finds more marks than those of the turns themselves, the texts are escaped.  So no text can pass for
+a turn.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 OPEN, CLOSE = "### ", "</turn>"
+MARK = r"(?<!\\)(?:### |</turn>)"
 ASSISTANT = "assistant"
 
 
@@ -79,7 +81,8 @@ def format_conversations(rows: DataFrame) -> DataFrame:
     whole = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     whole = whole.select("conv_id", _plain(F.col("turns")).alias("turns")).withColumn("plain", render(F.col("turns")))
     escaped = F.transform("turns", lambda t: F.struct(escape_role(t["role"]).alias("role"), escape(t["text"]).alias("text")))
-    safe = _plain(parse(F.col("plain"))) == F.col("turns")
+    only_own = F.regexp_count("plain", F.lit(MARK)) == 2 * F.size("turns")
+    safe = only_own & (_plain(parse(F.col("plain"))) == F.col("turns"))
     done = whole.withColumn("formatted", F.when(safe, F.col("plain")).otherwise(render(escaped)))
     done = done.withColumn("parsed", parse(F.col("formatted")))
     return done.select(
