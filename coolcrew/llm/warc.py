@@ -26,6 +26,7 @@ from coolcrew.session import checkpointed
 
 MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 8 << 20
+RANGES_AT_ONCE = 16  # tasks per core at most
 READ_BYTES = 1 << 20
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/profile/revisit/identical-payload-digest"
 PAGE_URI = "urn:page:"
@@ -57,15 +58,18 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write a record for every page (page_id, url, html) and return the archives: path, bytes.
 
     Of pages with equal payloads, that with the largest page_id is a response and the others revisit
-    it; rows that repeat it are responses as well.  Null html is an empty payload.  Each attempt of a
-    task writes a file of its own, and only files of finished tasks are returned.
+    it.  If several rows have that page_id, the last one in the table is the response, so ``pages`` should be
+    a stored table, whose rows keep their places.  Null html is an empty payload.  Each attempt of a task
+    writes a file of its own, and only files of finished tasks are returned.
     """
     digest = F.sha1(F.coalesce(F.encode("html", "UTF-8"), F.lit(b"")))
-    rows = pages.select("page_id", F.col("url").cast("string").alias("url"), "html", digest.alias("digest"))
+    rows = pages.select("page_id", F.col("url").cast("string").alias("url"), "html", digest.alias("digest"),
+                        F.struct("page_id", F.monotonically_increasing_id()).alias("place"))
     # Narrow rows decide; the few pages that revisit another are then joined to the pages.
-    same = rows.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    rows = rows.join(same.select(F.col("digest").alias("_digest"), "refers_to"), F.col("digest") == F.col("_digest"), "left")
-    revisit = F.coalesce((F.col("page_id") != F.col("refers_to")) | (F.col("page_id").isNull() & F.col("refers_to").isNotNull()), F.lit(False))
+    same = rows.groupBy("digest").agg(F.max("place").alias("last"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    rows = rows.join(same.select(F.col("digest").alias("_digest"), "last"), F.col("digest") == F.col("_digest"), "left")
+    rows = rows.withColumn("refers_to", F.col("last.page_id"))
+    revisit = F.col("last").isNotNull() & ~F.col("place").eqNullSafe(F.col("last"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _open(folder)
@@ -209,7 +213,9 @@ def read_archives(archives: DataFrame, folder: str, columns: list[str], range_by
     def _batch(rows: list[dict]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], types[kinds[c].split()[1]]) for c in columns], names=columns)
 
-    return ranges.repartition("path", "start").mapInArrow(read, ", ".join(kinds[c] for c in columns))
+    # With a number of its own, adaptive execution doesn't merge these tiny rows into one task.
+    tasks = min(ranges.count(), RANGES_AT_ONCE * ranges.sparkSession.sparkContext.defaultParallelism)
+    return ranges.repartition(max(tasks, 1), "path", "start").mapInArrow(read, ", ".join(kinds[c] for c in columns))
 
 
 def archive_pages(pages: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from coolcrew.llm import chat, neighbors, warc
 from coolcrew.llm.components import connected_components
@@ -57,6 +58,24 @@ def test_archives_round_trip(spark, out_dir, range_bytes):
     assert warc.archive_pages(df.limit(0), out_dir).count() == 0
 
 
+def test_one_of_equal_pages_is_the_response(spark, out_dir):
+    pages = [(5, "u", "same")] * 3 + [(4, "u", "same"), (None, "u", "same"), (None, "u", "lone"), (None, "v", "lone"), (6, "u", "own")]
+    df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3).checkpoint()
+    got = warc.archive_pages(df, out_dir).collect()
+    assert len(got) == len(pages)
+    said = sorted((r.payload_digest, r.record_type, str(r.refers_to)) for r in got)
+    same, lone, own = (warc.payload_digest(t) for t in (b"same", b"lone", b"own"))
+    assert said == sorted([(same, "response", "None")] + [(same, "revisit", "5")] * 4 + [(lone, "response", "None"), (lone, "revisit", "None"), (own, "response", "None")])
+
+
+def test_byte_ranges_are_read_by_several_tasks(spark, out_dir):
+    noise = np.random.default_rng(1).integers(32, 127, (40, 20_000), dtype=np.uint8)
+    df = spark.createDataFrame([(k, "u", row.tobytes().decode()) for k, row in enumerate(noise)], "page_id long, url string, html string")
+    read = warc.read_archives(warc.write_archives(df, out_dir), out_dir, ["page_id"], 50_000)
+    tasks = read.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert read.count() == 40 and tasks >= 4
+
+
 def test_archives_of_other_writers(spark, tmp_path):
     # These records are made up in the form that crawlers write.
     page, http = "<p>é</p>", "Content-Type: application/http; msgtype="
