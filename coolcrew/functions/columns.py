@@ -65,11 +65,11 @@ def count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def seconds_of_day(hhmm: Column) -> Column:
-    """Seconds since midnight of a strict ``HH:MM`` text, else null."""
-    ok = hhmm.rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]$")
-    secs = F.substring(hhmm, 1, 2).try_cast("int") * 3600 + F.substring(hhmm, 4, 2).try_cast("int") * 60
-    return F.when(ok, secs)
+def seconds_of_day(text: Column, with_seconds: bool = False) -> Column:
+    """Seconds since midnight of a strict ``HH:MM`` text, or ``HH:MM:SS`` if allowed, else null."""
+    ok = text.rlike(r"\A([01][0-9]|2[0-3]):[0-5][0-9]" + (r"(:[0-5][0-9])?\z" if with_seconds else r"\z"))
+    parts = [F.coalesce(F.substring(text, at, 2).try_cast("int"), F.lit(0)) for at in (1, 4, 7)]
+    return F.when(ok, parts[0] * 3600 + parts[1] * 60 + parts[2])
 
 
 def strict_date(text: Column) -> Column:

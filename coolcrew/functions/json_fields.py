@@ -58,6 +58,11 @@ def as_long(value: Column) -> Column:
     return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast("bigint"))
 
 
+def as_int(value: Column) -> Column:
+    """A 32-bit integer from a JSON number or digit string, else null."""
+    return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast("int"))
+
+
 def positive_int(value: Column) -> Column:
     """A positive integer from a JSON number or digit string, else null."""
     n = F.when(value.rlike(r"\A[0-9]+\z"), value.try_cast("int"))
