@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from coolcrew.functions import admission
 from coolcrew.functions.admission import admit_in_order
 from coolcrew.functions.ranking import with_position
 from coolcrew.functions.scan import sum_before
@@ -19,9 +21,10 @@ rooms = st.lists(st.one_of(st.none(), st.integers(-5, 40)), min_size=4, max_size
 
 
 @SETTINGS
-@given(requests, rooms, st.sampled_from([1, 3, 8]))
-def test_admission_equals_sequential(spark, reqs, room, partitions):
+@given(requests, rooms, st.sampled_from([1, 3, 8]), st.sampled_from([0, 3, 10_000]))
+def test_admission_equals_sequential(spark, reqs, room, partitions, folded):
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    admission.FOLDED = folded
     rows = [(k, i + 1, q, room[k]) for i, (k, q) in enumerate(reqs)]
     df = spark.createDataFrame(rows, "k int, rid long, q int, room long")
     got = {r.rid: r.admitted for r in admit_in_order(df, "k", "rid", "q", "room").collect()}
@@ -59,3 +62,17 @@ def test_sum_before_equals_prefix_sums(spark, values):
         key = (at is not None, at or dt.datetime.min, i)
         want[i] = sum(v2 for k2, at2, i2, v2 in rows if k2 == k and (at2 is not None, at2 or dt.datetime.min, i2) < key)
     assert got == want
+
+
+def test_one_key_with_all_rows(spark, monkeypatch):
+    """30,000 requests of one key that fill its room slowly, so that nearly all come after the first overflow."""
+    monkeypatch.setattr(admission, "FOLDED", 100)
+    sizes = np.random.default_rng(3).geometric(0.02, 30_000)
+    sizes[5] = 70_000
+    df = spark.createDataFrame([(1, k, int(q), 69_000) for k, q in enumerate(sizes)], "k int, rid long, q int, room long")
+    left, want = 69_000, []
+    for k, q in enumerate(sizes):
+        if q <= left:
+            left -= q
+            want.append(k)
+    assert [r.rid for r in admit_in_order(df, "k", "rid", "q", "room").filter("admitted").orderBy("rid").collect()] == want
