@@ -118,7 +118,7 @@ def _apart(parities: list[bytes]) -> np.ndarray:
 
 
 def ngram_index(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """One row per document: doc_id, n_ngrams, set_id, parity bits and the n-grams to look for (``probes``).
+    """One row per document: doc_id, row, n_ngrams, set_id, parity bits and the n-grams to look for (``probes``).
 
     Null texts and texts without words have an empty set.
     """
@@ -141,7 +141,7 @@ def ngram_index(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
     fields = [T.StructField("n_ngrams", T.LongType()), T.StructField("set_id", T.LongType()),
               T.StructField("parity", T.BinaryType()), T.StructField("probes", T.ArrayType(T.LongType()))]
-    return tokens.mapped(docs, ["doc_id"], fields, ["text"], index)
+    return tokens.mapped(docs, ["doc_id", "row"], fields, ["text"], index)
 
 
 def _lists(counts: list[np.ndarray], values: list[np.ndarray]) -> pa.Array:
@@ -247,20 +247,18 @@ def _values(column: pa.Array) -> list:
 def _links(members: DataFrame, n: int, percent: int) -> DataFrame:
     """Links between the sets of each cluster.  ``members``: text, set_id, part, n."""
     def sets(batch: pa.RecordBatch) -> list[pa.Array]:
-        ids, grams, counts = [NONE], [NONE.view(np.uint64)], [NONE]
+        grams, counts = [NONE.view(np.uint64)], [NONE]
         for _, value, bounds in _sets(batch.column("text"), n):
-            ids.append(_set_ids(value, bounds))
             grams.append(value)
             counts.append(np.diff(bounds))
-        return [pa.array(np.concatenate(ids)), pa.array(np.concatenate(counts)), _lists(counts, grams)]
+        return [pa.array(np.concatenate(counts)), _lists(counts, grams)]
 
     def similar(sizes: np.ndarray, grams: list[np.ndarray]) -> np.ndarray:
         both = _overlaps(grams)
         return 100 * both >= percent * (sizes[:, None] + sizes - both)
 
-    fields = [T.StructField("_found", T.LongType()), T.StructField("n_ngrams", T.LongType()), T.StructField("row", T.ArrayType(T.LongType()))]
-    rows = tokens.mapped(members, ["set_id", "part", "n"], fields, ["text"], sets)
-    return _linked(rows.filter("_found = set_id"), similar)  # a doc_id may stand for other texts, too
+    fields = [T.StructField("n_ngrams", T.LongType()), T.StructField("row", T.ArrayType(T.LongType()))]
+    return _linked(tokens.mapped(members, ["set_id", "part", "n"], fields, ["text"], sets), similar)
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -268,16 +266,18 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
 
     Two documents link when 100 * intersection >= percent * union of their word n-gram sets, and
     ``component_id`` is the smallest doc_id that links reach.  A text of fewer than ``n`` words is one
-    n-gram; texts without words link with nothing.  Rows may repeat.  Set names have 64 bits, so two
-    different sets share one by chance only about once in 10^19 pairs.
+    n-gram; texts without words link with nothing.  Rows may repeat, and doc_ids be missing: rows are told
+    apart by their places, so ``docs`` should be a stored table.  Set names have 64 bits, so two different
+    sets share one by chance only about once in 10^19 pairs.
     """
+    docs = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     index = checkpointed(ngram_index(docs, n, percent))
     clusters = checkpointed(_clusters(index, percent))
     clusters = clusters.join(clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")), "cluster")
     filled = index.filter("n_ngrams > 0")
-    first = filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    wanted = first.join(clusters, "set_id").select(F.col("first_id").alias("_id"), "set_id", F.col("cluster").alias("part"), "n")
-    members = docs.select("doc_id", "text").join(wanted, F.col("doc_id").eqNullSafe(F.col("_id")))
+    first = filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.min("row").alias("first_row"))
+    wanted = first.join(clusters, "set_id").select(F.col("first_row").alias("row"), "set_id", F.col("cluster").alias("part"), "n")
+    members = docs.select("row", "text").join(wanted, "row")
     groups = connected_components(_links(members, n, percent)).toDF("_set", "component")
     named = first.join(groups, F.col("set_id") == F.col("_set"), "left").withColumn("component", F.coalesce("component", "set_id"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
