@@ -9,9 +9,11 @@ n-grams by languages, so documents are scored by batched matrix products over th
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +24,7 @@ LONGEST = 3
 PER_LANGUAGE = 1_000
 LANDMARKS = 64  # per language
 RIDGE = 1e-2
+TEXTS_AT_ONCE = 256
 UNKNOWN = "und"
 
 
@@ -41,6 +44,12 @@ def presence(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return out.reshape(n, 1 << BITS)
 
 
+def _slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Runs of texts bounded in bytes and in number, as each text takes a whole row of n-grams."""
+    for at in range(0, len(column), TEXTS_AT_ONCE):
+        yield from tokens.text_slices(column.slice(at, TEXTS_AT_ONCE))
+
+
 def _unit(rows: np.ndarray) -> np.ndarray:
     rows = rows.astype(np.float32)
     return rows / np.sqrt(np.maximum(rows.sum(1, keepdims=True), 1))
@@ -49,17 +58,18 @@ def _unit(rows: np.ndarray) -> np.ndarray:
 def fit_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, matrix of n-grams by languages, and offsets.
 
-    ``labelled``: doc_id, text, lang.  Up to ``per_language`` texts of each language, picked by a hash
-    of doc_id, are used; rows without a text or language aren't.
+    ``labelled``: doc_id, text, lang, a stored table or a selection of its rows.  The rows of a language fall
+    into ``per_language`` slots by a hash of their doc_id and place, and one row of each slot is used; rows
+    without a text, language or doc_id aren't.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    usable = labelled.filter("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL")
-    picked = usable.select("doc_id", "lang").withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= per_language)
+    usable = labelled.filter("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL").withColumn("_row", F.monotonically_increasing_id())
+    mark = F.xxhash64("doc_id", "_row")
+    picked = usable.groupBy("lang", F.pmod(mark, F.lit(per_language))).agg(F.min_by("_row", mark).alias("_row"))
     # Bounded by per_language rows for each language.
-    sample = usable.select("doc_id", "text").join(F.broadcast(picked.select("doc_id", "lang")), "doc_id")
+    sample = usable.select("doc_id", "text", "_row").join(F.broadcast(picked.select("lang", "_row")), "_row")
 
     def bits(batch: pa.RecordBatch) -> list[pa.Array]:
-        packed = [row.tobytes() for _, data, bounds in tokens.text_slices(batch.column("text"))
+        packed = [row.tobytes() for _, data, bounds in _slices(batch.column("text"))
                   for row in np.packbits(presence(data, bounds), axis=1)]
         return [pa.array(packed, pa.binary())]
 
@@ -94,7 +104,7 @@ def predict_languages(docs: DataFrame, model: tuple[list[str], np.ndarray, np.nd
     def predict(batch: pa.RecordBatch) -> list[pa.Array]:
         languages, weights, offsets = shared.value
         names, scores = [], [np.zeros(0)]
-        for _, data, bounds in tokens.text_slices(batch.column("_text")) if languages else ():
+        for _, data, bounds in _slices(batch.column("_text")) if languages else ():
             margins = _unit(presence(data, bounds)) @ weights + offsets
             best = margins.argmax(1)
             names += [languages[k] for k in best]

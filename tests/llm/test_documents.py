@@ -4,6 +4,7 @@ import hashlib
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -170,6 +171,25 @@ def test_drop_similar_tells_rows_apart(spark):
     assert Counter(map(tuple, kept)) == Counter([(3, a), (5, b), (None, c), (8, None), (8, None), (None, "")])
 
 
+def test_rows_without_ids_stay_linear(spark, monkeypatch):
+    """A thousand similar texts without ids: each text is read back once, not once for each other one."""
+    linked = []
+    plain = similarity._links
+    monkeypatch.setattr(similarity, "_links", lambda members, *a: linked.append(members.count()) or plain(members, *a))
+    base = [f"w{k}" for k in range(60)]
+    rows = [(None if k else 7, " ".join([*base, f"own{k}"])) for k in range(1000)]
+    got = similarity.similar_documents(make(spark, rows), 3, 90).collect()
+    assert len(got) == 1000 and {r.component_id for r in got} == {7} and linked == [1000]
+
+
+def test_language_sample_is_bounded(spark):
+    texts = [(1, f"the same id number {k}", "en") for k in range(300)] + [(k, f"der die das {k}", "de") for k in range(300)]
+    languages, weights, _ = language.fit_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string"), 50)
+    assert languages == ["de", "en"] and weights.shape[1] == 2
+    column = pa.array(["short text"] * 10_000)
+    assert max(len(bounds) - 1 for _, _, bounds in language._slices(column)) <= 256
+
+
 def test_license_phrases_equal_brute_force(docs, nothing, texts):
     rows = licenses.license_report(docs).collect()
     got = Counter((r.doc_id, r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in rows)
