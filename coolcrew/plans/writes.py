@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolcrew.operators import accounts, catalog_edits, crews, dispatch, intake, merging, quality, references, scheduling, screens, stock, stock_log, stock_moves
+from coolcrew.operators import accounts, catalog_edits, crews, dispatch, intake, merging, quality, references, retention, scheduling, screens, stock, stock_log, stock_moves
 from coolcrew.session import new_output_path
 from coolcrew.sources import snapshot
 from coolcrew.sources.tables import TABLE_SCHEMAS, load_tables, table_schema, write_table
@@ -277,3 +277,16 @@ def stock_movement_ledger(spark: SparkSession, location: str, output: str | None
 
 def dispatch_open_bookings(spark: SparkSession, location: str, as_of=AS_OF, output: str | None = None) -> DataFrame:
     return persist(spark, "dispatch_open_bookings", dispatch.dispatch_open_bookings(load_tables(spark, location), as_of), output)
+
+
+def purge_deleted_rows(spark: SparkSession, location: str, as_of=AS_OF, output: str | None = None) -> DataFrame:
+    return persist(spark, "purge_deleted_rows", retention.purge_deleted_rows(load_tables(spark, location), as_of), output)
+
+
+def nightly_housekeeping(spark: SparkSession, location: str, as_of=AS_OF, output: str | None = None) -> DataFrame:
+    """Run all clean-up jobs, write the next snapshot, and publish the rows that changed with old and new values."""
+    before = load_tables(spark, location)
+    after = retention.nightly_housekeeping(before, as_of)
+    tables = {name: after.table(name) for name in retention.TABLES}
+    report = persist(spark, "nightly_housekeeping", {"report": retention.changed_rows(before, after)} | tables, output)
+    return report.select("table_name", "row_id", "change", "columns")
