@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolcrew.operators import catalog, details, followup, sheets
+from coolcrew.operators import catalog, details, followup, matching, sheets
 from coolcrew.session import new_output_path
 from coolcrew.sources.tables import load_tables, table_schema, write_table
 
@@ -139,3 +139,7 @@ def service_turnaround(spark: SparkSession, location: str) -> DataFrame:
 
 def maintenance_reminders(spark: SparkSession, location: str, as_of="2026-01-01") -> DataFrame:
     return followup.maintenance_reminders(load_tables(spark, location), as_of)
+
+
+def match_signups_to_accounts(spark: SparkSession, location: str) -> DataFrame:
+    return matching.match_signups_to_accounts(load_tables(spark, location))
