@@ -111,13 +111,14 @@ def test_order_edits_equal_a_loop(spark, out_dir, scale):
     assert live == {k: (r["pb_status"], r["pb_quantity"]) for k, r in loop.orders.items()}
 
 
-def both_logs(scale, tables):
+def both_logs(scale, tables, in_order=lambda e: e[:3]):
+    """All requests and order edits, by received time or another order."""
     loop = Loop(tables)
     live = {r["prod_id"] for r in tables["product"] if r["prod_deleted_at"] is None}
     variants = {r["var_id"] for r in tables["product_variant"] if r["var_deleted_at"] is None and r["prod_id"] in live}
     events = [(r["received_at"], 0, r["request_id"], r) for k in ("stock_receipt", "stock_transfer", "order_status") for r in requests(scale, k)]
     events += [(e["oe_received_at"], 1, e["oe_id"], e) for e in tables["order_edit"]]
-    for at, source, request_id, r in sorted(events, key=lambda e: e[:3]):
+    for at, source, request_id, r in sorted(events, key=in_order):
         if source:
             loop.edit(r)
             continue
@@ -160,6 +161,19 @@ def test_ledger_with_little_room_left(spark):
     assert sorted(map(tuple, stock_log.stock_movement_ledger(t)["report"].collect()), key=str) == sorted(loop.ledger, key=str)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_stock_requests_equal_a_loop(spark, scale):
+    tables = extract(scale) | {"order_edit": []}
+    loop = both_logs(scale, tables, in_order=lambda e: e[2])
+    out = stock_log.apply_stock_requests(load_tables(spark, data_dir(scale)))
+    assert lots_of(r.asDict() for r in out["inventory"].collect()) == lots_of(loop.lots)
+    live = {r.pb_id: r.pb_status for r in out["product_booking"].filter("pb_deleted_at IS NULL").collect()}
+    assert live == {k: r["pb_status"] for k, r in loop.orders.items()}
+    report = out["report"]
+    assert report.count() == len({r["request_id"] for r in rows(scale, "api_request") if r["kind"] in stock_log.STOCK_KINDS})
+    assert {r[1] for r in loop.ledger} <= {r.request_id for r in report.filter("accepted").collect()}
+
+
 def test_unbalanced_stock_is_named(spark):
     lots = "var_id long, whouse_id long, inve_type string, quantity int"
     opening, closing = (spark.createDataFrame([(1, 1, "Regular", q), (None, 1, None, 4)], lots) for q in (5, 7))
