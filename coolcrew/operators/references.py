@@ -33,6 +33,15 @@ def _reference(field: str, value: Column, table: Column, position: Column, text:
                     table.alias("table"), key.alias("key"))
 
 
+def booking_table() -> Column:
+    """The table that a parsed request's booking_id names: by its kind, else by its channel."""
+    kind, channel = F.col("kind"), get(F.col("fields"), "channel")
+    return (
+        F.when(kind == "booking_cancel", "service_booking").when(kind == "order_status", "product_booking")
+        .when(channel == "service", "service_booking").when(channel == "product", "product_booking")
+    )
+
+
 def request_references(t) -> DataFrame:
     """request_id, field, position, value, table and key of everything that requests mention."""
     f, kind = F.col("fields"), F.col("kind")
@@ -41,11 +50,7 @@ def request_references(t) -> DataFrame:
         _reference(name, F.when(kind == "login", get(f, name)) if name == "email" else get(f, name), F.lit(table), one, key in TEXT_KEYS)
         for name, (table, key) in FIELDS.items()
     ]
-    channel = get(f, "channel")
-    booked = (
-        F.when(kind == "booking_cancel", "service_booking").when(kind == "order_status", "product_booking")
-        .when(channel == "service", "service_booking").when(channel == "product", "product_booking")
-    )
+    booked = booking_table()
     booking = _reference("booking_id", F.when(booked.isNotNull(), get(f, "booking_id")), booked, one)
     crew = F.transform(
         parse_array(get(f, "technicians")),

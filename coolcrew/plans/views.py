@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolcrew.operators import catalog, details, followup, matching, sheets
+from coolcrew.operators import catalog, details, followup, histories, matching, sheets
 from coolcrew.session import new_output_path
 from coolcrew.sources.tables import load_tables, table_schema, write_table
 
@@ -143,3 +143,11 @@ def maintenance_reminders(spark: SparkSession, location: str, as_of="2026-01-01"
 
 def match_signups_to_accounts(spark: SparkSession, location: str) -> DataFrame:
     return matching.match_signups_to_accounts(load_tables(spark, location))
+
+
+def customer_statements(spark: SparkSession, location: str) -> DataFrame:
+    return histories.customer_statements(load_tables(spark, location))
+
+
+def booking_timeline(spark: SparkSession, location: str) -> DataFrame:
+    return histories.booking_timeline(load_tables(spark, location))
