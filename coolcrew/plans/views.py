@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolcrew.operators import catalog, details, followup, histories, matching, sheets
+from coolcrew.operators import catalog, details, followup, histories, matching, rebalancing, sheets
 from coolcrew.session import new_output_path
 from coolcrew.sources.tables import load_tables, table_schema, write_table
 
@@ -151,3 +151,7 @@ def customer_statements(spark: SparkSession, location: str) -> DataFrame:
 
 def booking_timeline(spark: SparkSession, location: str) -> DataFrame:
     return histories.booking_timeline(load_tables(spark, location))
+
+
+def rebalance_stock(spark: SparkSession, location: str) -> DataFrame:
+    return rebalancing.rebalance_stock(load_tables(spark, location))
