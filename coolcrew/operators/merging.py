@@ -1,4 +1,4 @@
-"""Merging records: customers with several accounts, and another branch's stock."""
+"""Merging records: customers with several accounts, products held twice, and another branch's stock."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coolcrew.functions.columns import as_datetime, is_live, ts
+from coolcrew.session import checkpointed
 
 AS_OF = "2026-01-01 00:00:00"
 
@@ -82,3 +83,62 @@ def import_branch_stock(t, branch, as_of=AS_OF) -> dict[str, DataFrame]:
         report = part if report is None else report.unionByName(part)
         out[table] = t.table(table).unionByName(copied.withColumns(moved | stamped))
     return {"report": report} | out
+
+
+def duplicate_products(t) -> DataFrame:
+    """Live products and variants to absorb, the rows that stay, and what moves.
+
+    Products are one if their names are equal after trimming spaces and lower-casing; their live variants are
+    one if their capacities are equal without spaces and case.  The lowest id stays.  Columns are table_name,
+    row_id, kept_id, variants (of an absorbed product, those that stay and move), orders and lots (of an absorbed
+    variant).
+    """
+    named = t.product.filter(is_live("prod_deleted_at")).select("prod_id", F.lower(F.trim("prod_name")).alias("_name"))
+    groups = named.filter("_name <> ''").groupBy("_name").agg(F.min("prod_id").alias("kept_product"))
+    homes = named.join(groups, "_name", "left").select("prod_id", F.coalesce("kept_product", "prod_id").alias("kept_product"))
+    variants = t.product_variant.filter(is_live("var_deleted_at")).join(homes, "prod_id").select(
+        "var_id", "prod_id", "kept_product", F.lower(F.replace("var_capacity", F.lit(" "), F.lit(""))).alias("_capacity"))
+    alike = variants.filter("_capacity <> ''").groupBy("kept_product", "_capacity").agg(F.min("var_id").alias("kept_variant"))
+    variants = variants.join(alike, ["kept_product", "_capacity"], "left").withColumn("kept_variant", F.coalesce("kept_variant", "var_id"))
+    variants = checkpointed(variants.select("var_id", "prod_id", "kept_product", "kept_variant"))
+
+    orders = t.product_booking.groupBy(F.col("pb_variant_id").alias("row_id")).agg(F.count(F.lit(1)).alias("orders"))
+    lots = t.inventory.groupBy(F.col("var_id").alias("row_id")).agg(F.count(F.lit(1)).alias("lots"))
+    moved = variants.filter("var_id = kept_variant AND prod_id <> kept_product").groupBy(F.col("prod_id").alias("row_id")).agg(F.count(F.lit(1)).alias("variants"))
+    none = F.lit(0).cast("long")
+    absorbed_variants = variants.filter("var_id <> kept_variant").select(F.lit("product_variant").alias("table_name"), F.col("var_id").alias("row_id"), F.col("kept_variant").alias("kept_id"))
+    absorbed_products = homes.filter("prod_id <> kept_product").select(F.lit("product").alias("table_name"), F.col("prod_id").alias("row_id"), F.col("kept_product").alias("kept_id"))
+    rows = absorbed_variants.withColumn("variants", none).join(orders, "row_id", "left").join(lots, "row_id", "left").unionByName(
+        absorbed_products.join(moved, "row_id", "left"), allowMissingColumns=True)
+    return rows.select("table_name", "row_id", "kept_id", *[F.coalesce(c, none).alias(c) for c in ("variants", "orders", "lots")])
+
+
+def absorb_products(t, absorbed: DataFrame, as_of=AS_OF) -> dict[str, DataFrame]:
+    """Tables in which the rows of :func:`duplicate_products` are soft-deleted, and what belonged to them has moved."""
+    def moves(table: str) -> DataFrame:
+        return absorbed.filter(F.col("table_name") == table).select(F.col("row_id").alias("_from"), F.col("kept_id").alias("_to"))
+
+    def joined(table: DataFrame, column: str, rows: DataFrame) -> DataFrame:
+        return table.join(rows, F.col(column) == F.col("_from"), "left").drop("_from")
+
+    now, gone = ts(as_datetime(as_of)), F.col("_to").isNotNull()
+    products = joined(t.product, "prod_id", moves("product")).withColumn("prod_deleted_at", F.when(gone, now).otherwise(F.col("prod_deleted_at")))
+    variants = joined(t.product_variant, "var_id", moves("product_variant")).withColumn("var_deleted_at", F.when(gone, now).otherwise(F.col("var_deleted_at"))).drop("_to")
+    # Only live variants that stay move to the product that stays.
+    variants = joined(variants, "prod_id", moves("product")).withColumn("prod_id", F.when(is_live("var_deleted_at"), F.coalesce("_to", "prod_id")).otherwise(F.col("prod_id")))
+    orders = joined(t.product_booking, "pb_variant_id", moves("product_variant")).withColumn("pb_variant_id", F.coalesce("_to", "pb_variant_id"))
+    lots = joined(t.inventory, "var_id", moves("product_variant")).withColumn("var_id", F.coalesce("_to", "var_id"))
+    found = {"product": products, "product_variant": variants, "product_booking": orders, "inventory": lots}
+    return {name: df.select(*t.table(name).columns) for name, df in found.items()}
+
+
+DUPLICATE_PRODUCTS_SQL = """
+WITH p AS (SELECT prod_id, CASE WHEN trim(prod_name) <> '' THEN min(prod_id) OVER (PARTITION BY lower(trim(prod_name))) ELSE prod_id END AS kp
+           FROM product WHERE prod_deleted_at IS NULL),
+c AS (SELECT var_id, v.prod_id, kp, lower(replace(var_capacity, ' ', '')) AS cap FROM product_variant v JOIN p ON p.prod_id = v.prod_id WHERE var_deleted_at IS NULL),
+v AS (SELECT *, CASE WHEN cap <> '' THEN min(var_id) OVER (PARTITION BY kp, cap) ELSE var_id END AS kv FROM c)
+SELECT 'product', prod_id, kp, (SELECT count(*) FROM v WHERE v.prod_id = p.prod_id AND var_id = kv), 0, 0 FROM p WHERE prod_id <> kp
+UNION ALL
+SELECT 'product_variant', var_id, kv, 0, (SELECT count(*) FROM product_booking WHERE pb_variant_id = var_id), (SELECT count(*) FROM inventory i WHERE i.var_id = v.var_id)
+FROM v WHERE var_id <> kv
+"""

@@ -290,3 +290,13 @@ def nightly_housekeeping(spark: SparkSession, location: str, as_of=AS_OF, output
     tables = {name: after.table(name) for name in retention.TABLES}
     report = persist(spark, "nightly_housekeeping", {"report": retention.changed_rows(before, after)} | tables, output)
     return report.select("table_name", "row_id", "change", "columns")
+
+
+def merge_duplicate_products(spark: SparkSession, location: str, as_of=AS_OF, output: str | None = None) -> DataFrame:
+    """Merge products that the catalogue holds twice; the tables follow from the stored report."""
+    t = load_tables(spark, location)
+    output = output or new_output_path(spark, "merge_duplicate_products")
+    report = persist(spark, "merge_duplicate_products", {"report": merging.duplicate_products(t)}, output)
+    for name, table in merging.absorb_products(t, report, as_of).items():
+        write_table(table, output, name)
+    return report
