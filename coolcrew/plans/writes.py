@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolcrew.operators import accounts, catalog_edits, crews, dispatch, intake, merging, quality, references, retention, scheduling, screens, stock, stock_log, stock_moves
+from coolcrew.operators import accounts, catalog_edits, crews, dispatch, intake, loading, merging, quality, references, retention, scheduling, screens, stock, stock_log, stock_moves
 from coolcrew.session import new_output_path
 from coolcrew.sources import snapshot
 from coolcrew.sources.tables import TABLE_SCHEMAS, load_tables, table_schema, write_table
@@ -300,3 +300,7 @@ def merge_duplicate_products(spark: SparkSession, location: str, as_of=AS_OF, ou
     for name, table in merging.absorb_products(t, report, as_of).items():
         write_table(table, output, name)
     return report
+
+
+def prepare_database_load(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
+    return persist(spark, "prepare_database_load", loading.prepare_database_load(load_tables(spark, location)), output)
