@@ -1,8 +1,7 @@
 """Shards of near-equal bytes from a k-d tree over document metadata.
 
 The tree starts with all documents and ends in leaves of about the wanted bytes, or in a given number of
-leaves.  Each node is cut
-once, along the widest of its dimensions, at the weighted median (for an odd number of leaves, the
+leaves.  Each node is cut once, along the widest of its dimensions, at the weighted median (for an odd number of leaves, the
 matching quantile) of the documents' bytes.  All nodes of a level are cut together.  The medians are
 found in the distributed table: bytes are summed by the leading digits of the coordinate, only the
 digit range in which the cut falls is looked at again, and a running sum over the few rows left
@@ -23,6 +22,9 @@ OVERHEAD_BYTES = 8
 TARGET_BYTES = 128 << 20
 DIGITS = 3  # hexadecimal digits by which one pass narrows a cut
 FEW_ROWS = 10_000
+ROW_DIGITS = 16  # the end of a coordinate, which tells equal texts apart
+AFTER = "g"  # follows all hexadecimal digits
+WHOLE = 0.02  # equal texts stay together up to this share of a shard
 
 
 def text_metadata(docs: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ def text_metadata(docs: DataFrame) -> DataFrame:
         return F.lpad(F.hex(value), n, "0")
 
     rows = docs.select(F.col("doc_id"), (size + OVERHEAD_BYTES).alias("size"), F.crc32(text).alias("text_crc32"))
-    content = F.concat(digits(F.col("text_crc32"), 8), digits(F.monotonically_increasing_id(), 16))
+    content = F.concat(digits(F.col("text_crc32"), 8), digits(F.monotonically_increasing_id(), ROW_DIGITS))
     magnitude = F.floor(F.log2(F.col("size").cast("double")) * (1 << 26))
     return rows.select("*", F.concat(digits(magnitude, 8), content).alias("by_size"), content.alias("by_content"))
 
@@ -68,8 +70,11 @@ def _widest(rows: DataFrame) -> tuple[dict[int, str], dict[int, int]]:
     return wide, {r.node: r.size for r in found}
 
 
-def _cuts(rows: DataFrame, want: dict[int, float]) -> dict[int, str]:
-    """The coordinate, by node, below which the rows hold the wanted bytes.  ``rows``: node, key, size."""
+def _cuts(rows: DataFrame, want: dict[int, float], most_bytes: float) -> dict[int, str]:
+    """The coordinate, by node, below which the rows hold the wanted bytes.  ``rows``: node, key, size.
+
+    A group of equal texts is cut only if it holds more than ``most_bytes``.
+    """
     prefix, before = dict.fromkeys(want, ""), dict.fromkeys(want, 0)
 
     def crossing(parts: DataFrame) -> list:
@@ -91,12 +96,17 @@ def _cuts(rows: DataFrame, want: dict[int, float]) -> dict[int, str]:
         for r in found:
             prefix[r.node] = r["at"].key
             before[r.node] += r["at"].through - r["at"].size
-    cuts = {}
-    for r in crossing(inside().withColumn("n", F.lit(1))):
-        over = before[r.node] + r["at"].through - want[r.node]
-        # The row at the median goes to the side that it unbalances less.
-        cuts[r.node] = r["at"].key + ("0" if over <= r["at"].size / 2 else "")
-    return cuts
+    def cut(at, node: int) -> str:
+        """A key that sends the row or group at the median to the side that it unbalances less."""
+        over = before[node] + at.through - want[node]
+        return at.key + (AFTER if over <= at.size / 2 else "")
+
+    text = F.expr(f"left(key, length(key) - {ROW_DIGITS})")
+    groups = crossing(inside().groupBy("node", text.alias("key")).agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("n")))
+    whole = {r.node: cut(r["at"], r.node) for r in groups if r["at"].size <= most_bytes and len(prefix[r.node]) <= len(r["at"].key)}
+    if len(whole) == len(want):
+        return whole
+    return {r.node: cut(r["at"], r.node) for r in crossing(inside().withColumn("n", F.lit(1)))} | whole
 
 
 def kd_shards(rows: DataFrame, shards: int | None = None, target_bytes: int = TARGET_BYTES) -> DataFrame:
@@ -119,7 +129,8 @@ def kd_shards(rows: DataFrame, shards: int | None = None, target_bytes: int = TA
             continue
         key = _coordinate({n: wide[n] for n in open_nodes})
         keyed = rows.select("node", "size", key.alias("key")).filter("key IS NOT NULL")
-        cuts = _cuts(keyed, {n: size[n] * halves[n] / (width[n] + width[n + halves[n]]) for n in open_nodes})
+        wanted = {n: size[n] * halves[n] / (width[n] + width[n + halves[n]]) for n in open_nodes}
+        cuts = _cuts(keyed, wanted, WHOLE * sum(size.values()) / shards)
         right = key >= _by_node(cuts)
         step = F.when(right, _by_node({n: halves[n] for n in open_nodes})).otherwise(0)
         rows = checkpointed(rows.withColumn("node", F.col("node") + step))
@@ -131,7 +142,7 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
 
     Returns doc_id, size (bytes of the text plus 8), text_crc32, law, shard, slot (gapless from 0
     within a shard) and grown_shard (always null: shards aren't bound to keys).  Equal texts share a
-    shard unless a cut has to fall between them.  Null doc_ids and texts and repeated rows are kept.
+    shard, unless they hold over a fiftieth of one and a cut falls between them.  Null doc_ids and texts and repeated rows are kept.
     """
     placed = kd_shards(text_metadata(docs), shards, target_bytes).select("doc_id", "size", "text_crc32", "shard", "by_size")
     return with_position(placed, [F.asc("by_size")], "slot", groups=["shard"]).select(

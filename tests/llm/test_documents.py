@@ -66,6 +66,18 @@ def test_shards_are_near_equal_and_gapless(docs, nothing, texts):
     assert sharding.assign_shards(docs, 6).count() == len(texts)
 
 
+def test_small_groups_of_equal_texts_share_a_shard(spark):
+    """A thousand texts with up to nine copies each, and one with so many that no shard could hold them."""
+    docs = make(spark, [(k, f"text {k % 1000 * 7919 % 1000} " + "x" * (k % 1000)) for k in range(5_000)] + [(9_000 + k, "many " * 100) for k in range(2_000)])
+    rows = sharding.shard_documents(docs, 7).collect()
+    places, filled = {}, Counter()
+    for r in rows:
+        places.setdefault(r.text_crc32, set()).add(r.shard)
+        filled[r.shard] += r["size"]
+    assert sum(len(p) > 1 for p in places.values()) <= 1 and len(places) == 1001
+    assert max(filled.values()) <= 1.05 * min(filled.values())
+
+
 def test_shards_grow_in_number_not_in_bytes(spark):
     for n in (100, 400):
         docs = make(spark, [(k, f"{k:04d}" + "x" * 988) for k in range(n)])
