@@ -36,9 +36,9 @@ def customer_statements(t) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("at", "channel", "id", "item", "amount"))).alias("lines"), F.sum("amount").cast(MONEY).alias("total"))
     year = Window.partitionBy("customer_id", F.year("month")).orderBy("month")
     people = t.user_account.select(F.col("ua_id").alias("customer_id"), full_name("ua_first_name", "ua_last_name").alias("customer_name"))
+    shown = F.transform("lines", lambda line: line.dropFields("at"))
     return months.withColumn("year_to_date", F.sum("total").over(year).cast(MONEY)).join(people, "customer_id", "left").select(
-        "customer_id", "month", "customer_name", F.transform("lines", lambda r: F.struct(r["channel"].alias("channel"), r["id"].alias("id"), r["item"].alias("item"), r["amount"].alias("amount"))).alias("lines"),
-        "total", "year_to_date")
+        "customer_id", "month", "customer_name", shown.alias("lines"), "total", "year_to_date")
 
 
 CUSTOMER_STATEMENTS_SQL = """

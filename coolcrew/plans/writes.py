@@ -12,7 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coolcrew.operators import accounts, catalog_edits, crews, dispatch, intake, loading, merging, quality, references, retention, scheduling, screens, stock, stock_log, stock_moves
+from coolcrew.operators import (
+    accounts,
+    catalog_edits,
+    crews,
+    dispatch,
+    intake,
+    loading,
+    merging,
+    quality,
+    references,
+    retention,
+    scheduling,
+    screens,
+    stock,
+    stock_log,
+    stock_moves,
+)
 from coolcrew.session import new_output_path
 from coolcrew.sources import snapshot
 from coolcrew.sources.tables import TABLE_SCHEMAS, load_tables, table_schema, write_table
