@@ -1,6 +1,7 @@
 """Property checks of the parallel building blocks against plain Python."""
 
 import datetime as dt
+from unittest import mock
 
 import numpy as np
 from hypothesis import given, settings
@@ -24,10 +25,10 @@ rooms = st.lists(st.one_of(st.none(), st.integers(-5, 40)), min_size=4, max_size
 @given(requests, rooms, st.sampled_from([1, 3, 8]), st.sampled_from([0, 3, 10_000]))
 def test_admission_equals_sequential(spark, reqs, room, partitions, folded):
     spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    admission.FOLDED = folded
     rows = [(k, i + 1, q, room[k]) for i, (k, q) in enumerate(reqs)]
     df = spark.createDataFrame(rows, "k int, rid long, q int, room long")
-    got = {r.rid: r.admitted for r in admit_in_order(df, "k", "rid", "q", "room").collect()}
+    with mock.patch.object(admission, "FOLDED", folded):
+        got = {r.rid: r.admitted for r in admit_in_order(df, "k", "rid", "q", "room").collect()}
     left = dict(enumerate(room))
     want = {}
     for k, rid, q, r in rows:
