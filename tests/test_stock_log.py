@@ -180,3 +180,14 @@ def test_unbalanced_stock_is_named(spark):
     moves = spark.createDataFrame([(1, 1, "Regular", 2)], lots.replace("quantity", "change"))
     assert stock_log.unbalanced_stock(opening, moves, closing).count() == 0
     assert [tuple(r) for r in stock_log.unbalanced_stock(opening, moves, opening).collect()] == [(1, 1, "Regular", 2)]
+
+
+def test_slices_of_the_log_leave_what_a_whole_replay_leaves(spark, monkeypatch):
+    t = load_tables(spark, data_dir("sf0.001"))
+    whole = stock_log.stock_movement_ledger(t)
+    monkeypatch.setattr(stock_log, "LEAST_SLICE", 40)
+    monkeypatch.setattr(stock_log, "SLICE_PER_WAREHOUSE", 20)
+    sliced = stock_log.stock_movement_ledger(t)
+    assert len(stock_log._sliced(t.api_request.selectExpr("received_at AS turn", "0 AS source", "request_id AS id"), 1)) > 2
+    for name in ("report", "inventory"):
+        assert sorted(map(tuple, sliced[name].collect()), key=str) == sorted(map(tuple, whole[name].collect()), key=str)
