@@ -244,6 +244,17 @@ def _values(column: pa.Array) -> list:
     return np.split(column.flatten().to_numpy(), column.offsets.to_numpy()[1:-1] - column.offsets[0].as_py()) if len(column) else []
 
 
+def _in_rows(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``docs`` whose ``row`` is in ``wanted``.
+
+    Row numbers are dense, so a bit for each row goes to all tasks, and the texts stay where they are.
+    """
+    bits = wanted.groupBy(F.expr("bitmap_bucket_number(row)").alias("_bucket")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(row))").alias("_bits"))
+    byte = F.expr("cast(conv(hex(substring(_bits, cast(bitmap_bit_position(row) div 8 as int) + 1, 1)), 16, 10) as int)")
+    found = docs.join(F.broadcast(bits), F.expr("bitmap_bucket_number(row)") == F.col("_bucket"))
+    return found.filter(byte.bitwiseAND(F.expr("shiftleft(1, cast(bitmap_bit_position(row) % 8 as int))")) != 0).drop("_bucket", "_bits")
+
+
 def _links(members: DataFrame, n: int, percent: int) -> DataFrame:
     """Links between the sets of each cluster.  ``members``: text, set_id, part, n."""
     def sets(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -277,7 +288,7 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     filled = index.filter("n_ngrams > 0")
     first = filled.groupBy("set_id").agg(F.min("doc_id").alias("first_id"), F.min("row").alias("first_row"))
     wanted = first.join(clusters, "set_id").select(F.col("first_row").alias("row"), "set_id", F.col("cluster").alias("part"), "n")
-    members = docs.select("row", "text").join(wanted, "row")
+    members = _in_rows(docs.select("row", "text"), wanted).join(wanted, "row")
     groups = connected_components(_links(members, n, percent)).toDF("_set", "component")
     named = first.join(groups, F.col("set_id") == F.col("_set"), "left").withColumn("component", F.coalesce("component", "set_id"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -298,4 +309,4 @@ def drop_similar(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), F.col("doc.doc_id").alias("doc_id"), "row")
     found = similar_documents(rows.select(place.alias("doc_id"), "doc.text"), n, percent)
     kept = found.filter("doc_id = component_id").select("doc_id.row")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    return _in_rows(rows, kept).select("doc.*")

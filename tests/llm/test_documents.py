@@ -288,3 +288,11 @@ def test_sample_takes_the_first_of_each_grade_by_hash(spark):
     ranked = labels.withColumn("n", F.row_number().over(Window.partitionBy("grade").orderBy(F.xxhash64("doc_id"))))
     assert {(r.grade, int(r.text)) for r in sample.collect()} == {(r.grade, r.doc_id) for r in ranked.filter("n <= 300").collect()}
     assert sample.count() == 600
+
+
+def test_documents_are_chosen_by_row_without_a_shuffle(spark):
+    docs = spark.range(0, 70_000, 1, 2).select(F.col("id").alias("doc_id"), F.monotonically_increasing_id().alias("row")).localCheckpoint()
+    wanted = docs.filter("doc_id % 7 = 3 OR doc_id IN (0, 69999)").select("row")
+    found = similarity._in_rows(docs, wanted)
+    assert {r.row for r in found.collect()} == {r.row for r in wanted.collect()}
+    assert found.rdd.getNumPartitions() == 2 and "SortMergeJoin" not in found._jdf.queryExecution().toString()
