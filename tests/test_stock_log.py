@@ -191,3 +191,21 @@ def test_slices_of_the_log_leave_what_a_whole_replay_leaves(spark, monkeypatch):
     assert len(stock_log._sliced(t.api_request.selectExpr("received_at AS turn", "0 AS source", "request_id AS id"), 1)) > 2
     for name in ("report", "inventory"):
         assert sorted(map(tuple, sliced[name].collect()), key=str) == sorted(map(tuple, whole[name].collect()), key=str)
+
+
+def test_only_variants_with_a_wrong_answer_replay_again(spark, monkeypatch):
+    plain, replayed = stock_log.ordered_fold, []
+
+    def fold(df, keys, order, make_fold, *rest):
+        if make_fold is stock_log.VariantReplay:
+            replayed.append(sorted(r.var_id for r in df.select("var_id").distinct().collect()))
+        return plain(df, keys, order, make_fold, *rest)
+
+    monkeypatch.setattr(stock_log, "ordered_fold", fold)
+    receipts = [(var, 0, var, "receipt", house, "Regular", 4) for var, house in ((1, 1), (2, 1), (3, 2))]
+    asked = spark.createDataFrame(receipts, "var_id long, source int, id long, kind string, whouse_id long, inve_type string, quantity int")
+    requests = stock_log._complete(asked.withColumn("order_id", F.lit(None).cast("long")).withColumn("turn", F.lit(None).cast("timestamp_ntz")))
+    limits = spark.createDataFrame([(1, 5)], "whouse_id long, room long")
+    outcome = stock_log._settle_slice(requests, spark.createDataFrame([], stock_log.OUTCOME_COLUMNS), limits)
+    assert {r.var_id: r.accepted for r in outcome.filter("out = 'request'").collect()} == {1: True, 2: False, 3: True}
+    assert replayed == [[1, 2, 3], [2], [1, 2, 3]]
