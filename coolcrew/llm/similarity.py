@@ -7,9 +7,9 @@ hold a result:
 2. Two sets of similarity t share at least one of the first ``size - ceil(t * size) + 1`` n-grams in
    any common order.  The order used puts n-grams last that stand out as common in counters of fixed
    size.  Counters only order n-grams, so what they miss costs time, never a result.
-3. Among the rows that share such an n-gram, a product of short parity vectors bounds the number of
-   n-grams in which two sets differ.  Pairs beyond the bound that follows from their sizes are dropped;
-   the rest links sets to clusters.
+3. Among the rows that share such an n-gram, those with none near in size are left out.  For the others,
+   a product of short parity vectors bounds the number of n-grams in which two sets differ.  Pairs beyond
+   the bound that follows from their sizes are dropped; the rest links sets to clusters.
 4. Within a cluster, a product of the n-gram incidence itself counts the overlaps exactly.
 
 Both products run in blocks of bounded rows, one pair of blocks at a time, and emit a spanning
@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,9 +152,12 @@ def _lists(counts: list[np.ndarray], values: list[np.ndarray]) -> pa.Array:
 def _clusters(index: DataFrame, percent: int) -> DataFrame:
     """Sets that may be similar, directly or through others: set_id, cluster."""
     filled = index.filter("n_ngrams > 0")
-    probes = filled.select("set_id", F.explode("probes").alias("probe")).repartition("probe")  # one shuffle for both uses
-    ends = probes.groupBy("probe").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-    shared = checkpointed(probes.join(ends.filter("first < last").select("probe"), "probe", "left_semi").distinct())
+    probes = filled.select("set_id", "n_ngrams", F.explode("probes").alias("probe")).repartition("probe").distinct()
+    # Similar sets are near in size, so a set too far from both of its neighbours by size, or without any, has no partner here.
+    by_size = Window.partitionBy("probe").orderBy("n_ngrams")
+    probes = probes.withColumn("smaller", F.lag("n_ngrams").over(by_size)).withColumn("larger", F.lead("n_ngrams").over(by_size))
+    partner = (100 * F.col("smaller") >= percent * F.col("n_ngrams")) | (100 * F.col("n_ngrams") >= percent * F.col("larger"))
+    shared = checkpointed(probes.filter(partner).select("probe", "set_id"))
     groups = shared.groupBy("probe").agg(
         F.min("set_id").alias("first"), F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("set_id").cast("decimal(38,0)")).alias("members"))

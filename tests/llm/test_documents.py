@@ -194,6 +194,16 @@ def test_rows_without_ids_stay_linear(spark, monkeypatch):
     assert len(got) == 1000 and {r.component_id for r in got} == {7} and linked == [1000]
 
 
+def test_only_sets_near_in_size_are_multiplied(spark, monkeypatch):
+    multiplied, plain = [], similarity._linked
+    monkeypatch.setattr(similarity, "_linked", lambda rows, test: multiplied.append({r.n_ngrams for r in rows.collect()}) or plain(rows, test))
+    words = [f"w{k}" for k in range(202)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:102])), (3, " ".join(words[:101])), (4, " ".join(words[:22]))]
+    found = similarity.similar_documents(make(spark, rows), 3, 50).collect()
+    assert {r.doc_id: r.component_id for r in found} == {1: 1, 2: 1, 3: 1, 4: 4}
+    assert multiplied[0] == {200, 100, 99}
+
+
 def test_language_sample_is_bounded(spark):
     texts = [(1, f"the same id number {k}", "en") for k in range(300)] + [(k, f"der die das {k}", "de") for k in range(300)]
     languages, weights, _ = language.fit_languages(spark.createDataFrame(texts, "doc_id long, text string, lang string"), 50)
